@@ -379,16 +379,6 @@ def reloaded_facts(spark: SparkSession, folder: str) -> DataFrame:
         "batch_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("fact_rows"))
 
 
-REPLAY_TABLES = (("bronze.channels", "bronze", "channels"), ("bronze.videos", "bronze", "videos"),
-                 ("bronze.comments", "bronze", "comments"), ("silver.channels", "silver", "channels"),
-                 ("silver.videos", "silver", "videos"), ("silver.comments", "silver", "comments"),
-                 ("gold.dim_channels", "gold", "dim_channels"), ("gold.dim_videos", "gold", "dim_videos"),
-                 ("gold.fact_video_stats", "gold", "fact_video_stats"),
-                 ("gold.mart_channel_performance", "gold", "mart_channel_performance"),
-                 ("gold.mart_category_insights", "gold", "mart_category_insights"),
-                 ("gold.mart_kpi_summary", "gold", "mart_kpi_summary"))
-
-
 def table_fingerprint(df: DataFrame, skip: tuple[str, ...] = ()) -> tuple[int, int, int]:
     """(rows, sum of a 64-bit row hash, sum of a second row hash): equal for equal multisets."""
     cols = [F.col(c) for c in sorted(df.columns) if c not in skip]
@@ -403,18 +393,28 @@ def replay_last_batch(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_for(spark, folder)
     last = wh.last()
 
+    def current_tables() -> dict[str, DataFrame]:
+        """Each warehouse table as users see it: the raw logs and facts whole, state after the last batch."""
+        by = {e.name: e for e in ENTITIES}
+        return {
+            "bronze.channels": wh.bronze(by["channels"]), "bronze.videos": wh.bronze(by["videos"]),
+            "bronze.comments": wh.bronze(by["comments"]),
+            "silver.channels": wh.silver(by["channels"]), "silver.videos": wh.silver(by["videos"]),
+            "silver.comments": wh.silver(by["comments"]),
+            "gold.dim_channels": wh.dim_channels(), "gold.dim_videos": wh.dim_videos(),
+            "gold.fact_video_stats": wh.facts(),
+            **{f"gold.{m}": wh.mart(m) for m in ("mart_channel_performance", "mart_category_insights",
+                                                  "mart_kpi_summary")},
+        }
+
     def fingerprints():
-        out = {}
-        for name, layer, table in REPLAY_TABLES:
-            df = spark.read.parquet(wh.path(layer, table))
-            skip = ("_loaded_at", "_row_id") if layer == "bronze" else ()
-            out[name] = table_fingerprint(df, skip)
-        return out
+        # Row ids are positions assigned while landing; they are lineage, not content.
+        return {name: table_fingerprint(df, ("_row_id",)) for name, df in current_tables().items()}
 
     before = fingerprints()
     wh.run([last])
     after = fingerprints()
-    rows = [(n, before[n][0], after[n][0], before[n] == after[n]) for n, _, _ in REPLAY_TABLES]
+    rows = [(n, before[n][0], after[n][0], before[n] == after[n]) for n in before]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, same boolean")
 
 
