@@ -23,12 +23,13 @@ from __future__ import annotations
 
 import traceback
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.keys import max_key
@@ -233,9 +234,21 @@ class Warehouse:
     # ----------------------------------------------------------------- bronze
     def land_batch(self, b: Batch, run_id: str) -> StepCounts:
         """Land each feed's rows of batch ``b`` into the raw log, replacing an earlier landing."""
-        total = sum(self.land_entity(e, b) for e in ENTITIES)
+        total = sum(self._parallel([lambda e=e: self.land_entity(e, b) for e in ENTITIES]))
         return StepCounts(processed=total, inserted=total)
 
+    def _parallel(self, tasks: list[Callable[[], object]]) -> list:
+        """Run independent units of work as concurrent Spark jobs; results in task order.
+
+        Each entity's work is a chain of small jobs; submitting the entities from
+        separate threads lets the scheduler overlap them instead of idling cores.
+        """
+        if len(tasks) <= 1:
+            return [t() for t in tasks]
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            futures = [pool.submit(t) for t in tasks]
+            return [f.result() for f in futures]
+
     def land_entity(self, e: Entity, b: Batch) -> int:
         """Land one feed's rows of batch ``b`` (raw text plus lineage) and keep a CSV copy."""
         feed = read_table(self.spark, self.feeds_dir, e.feed_table).where(F.col("batch_id") == b.batch_id)
@@ -257,54 +270,59 @@ class Warehouse:
     def validate_batch(self, b: Batch, run_id: str) -> StepCounts:
         """Validate, quarantine, cleanse and upsert each entity's rows of batch ``b``."""
         prev = self.previous(b)
+        results = self._parallel([lambda e=e: self._validate_entity(e, b, prev, run_id) for e in ENTITIES])
         totals = StepCounts()
         audit_rows = []
-        for e in ENTITIES:
-            raw = self.bronze(e, [b])
-            flagged = flag_rows(raw, e, "_batch_id", ["_source_path", "_row_seq"], "_row_id")
-            flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-            stats = flagged.agg(
-                F.count(F.lit(1)).alias("raw"),
-                F.count_if(F.col(REASON_COLUMN) == "").alias("valid"),
-                *[F.count_if(F.col(a.flag)).alias(f"_a{i}") for i, a in enumerate(e.audits)]).collect()[0]
-            n_raw, n_valid = int(stats["raw"]), int(stats["valid"])
-            n_rejected = n_raw - n_valid
-            for i, a in enumerate(e.audits):
-                n = int(stats[f"_a{i}"])
-                audit_rows.append((run_id, a.table_name, a.column_name, a.rule_type,
-                                   "failed" if n > 0 else "passed", n))
-            if n_rejected:
-                rejected = flagged.where(F.col(REASON_COLUMN) != "")
-                write_csv(rejected.select(*e.raw_columns, "_loaded_at", "_source_file", REASON_COLUMN),
-                          self.path("rejected", e.name, f"_batch_id={b.batch_id}"))
-                log_cols = [*e.raw_columns, "_loaded_at", "_source_file", "_batch_id"]
-                (rejected.select(
-                    F.lit(run_id).alias("run_id"), F.lit(e.silver_table).alias("source_table"),
-                    F.col("_source_path").alias("source_file"), F.col("_row_seq").alias("file_row"),
-                    raw_row_json(log_cols).alias("raw_row_data"),
-                    F.col(REASON_COLUMN).alias("failure_reason"),
-                    F.col("_loaded_at").alias("created_at"))
-                 .write.mode("overwrite")
-                 .parquet(self.path("metadata", "rejected_records", f"_batch_id={b.batch_id}",
-                                    f"entity={e.name}")))
-            valid = flagged.where(F.col(REASON_COLUMN) == "")
-            rows = conform(valid, e, F.lit(b.processed_at), F.lit(b.batch_id))
-            write_csv(rows.drop("_batch_id"), self.path("silver_batch", e.name, f"_batch_id={b.batch_id}"))
-            before = (self.silver(e, prev) if prev else
-                      self.spark.createDataFrame([], silver_schema(e)))
-            state = upsert(before, rows, e.key, source_rows=n_valid)
-            state.write.mode("overwrite").parquet(self.silver_dir(e.name, b))
-            n_before = before.count() if prev else 0
-            n_after = self.silver(e, b).count()
-            flagged.unpersist()
-            totals.processed += n_raw
-            totals.rejected += n_rejected
-            totals.inserted += n_after - n_before
-            totals.updated += n_valid - (n_after - n_before)
+        for counts, rows in results:
+            totals.processed += counts.processed
+            totals.inserted += counts.inserted
+            totals.updated += counts.updated
+            totals.rejected += counts.rejected
+            audit_rows.extend(rows)
         (self.spark.createDataFrame(audit_rows, AUDIT_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(self.path("metadata", "dq_rules_run", f"_batch_id={b.batch_id}")))
         return totals
 
+    def _validate_entity(self, e: Entity, b: Batch, prev: Batch | None, run_id: str) -> tuple[StepCounts, list]:
+        raw = self.bronze(e, [b])
+        flagged = flag_rows(raw, e, "_batch_id", ["_source_path", "_row_seq"], "_row_id")
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = flagged.agg(
+            F.count(F.lit(1)).alias("raw"),
+            F.count_if(F.col(REASON_COLUMN) == "").alias("valid"),
+            *[F.count_if(F.col(a.flag)).alias(f"_a{i}") for i, a in enumerate(e.audits)]).collect()[0]
+        n_raw, n_valid = int(stats["raw"]), int(stats["valid"])
+        n_rejected = n_raw - n_valid
+        audit_rows = []
+        for i, a in enumerate(e.audits):
+            n = int(stats[f"_a{i}"])
+            audit_rows.append((run_id, a.table_name, a.column_name, a.rule_type, "failed" if n > 0 else "passed", n))
+        if n_rejected:
+            rejected = flagged.where(F.col(REASON_COLUMN) != "")
+            write_csv(rejected.select(*e.raw_columns, "_loaded_at", "_source_file", REASON_COLUMN),
+                      self.path("rejected", e.name, f"_batch_id={b.batch_id}"))
+            log_cols = [*e.raw_columns, "_loaded_at", "_source_file", "_batch_id"]
+            (rejected.select(
+                F.lit(run_id).alias("run_id"), F.lit(e.silver_table).alias("source_table"),
+                F.col("_source_path").alias("source_file"), F.col("_row_seq").alias("file_row"),
+                raw_row_json(log_cols).alias("raw_row_data"),
+                F.col(REASON_COLUMN).alias("failure_reason"),
+                F.col("_loaded_at").alias("created_at"))
+             .write.mode("overwrite")
+             .parquet(self.path("metadata", "rejected_records", f"_batch_id={b.batch_id}", f"entity={e.name}")))
+        valid = flagged.where(F.col(REASON_COLUMN) == "")
+        rows = conform(valid, e, F.lit(b.processed_at), F.lit(b.batch_id))
+        write_csv(rows.drop("_batch_id"), self.path("silver_batch", e.name, f"_batch_id={b.batch_id}"))
+        before = self.silver(e, prev) if prev else self.spark.createDataFrame([], silver_schema(e))
+        seen_before = Observation(f"before_{e.name}_{uuid.uuid4().hex[:8]}")
+        seen_after = Observation(f"after_{e.name}_{uuid.uuid4().hex[:8]}")
+        state = upsert(before.observe(seen_before, F.count(F.lit(1)).alias("n")), rows, e.key, source_rows=n_valid)
+        state.observe(seen_after, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(self.silver_dir(e.name, b))
+        n_before, n_after = int(seen_before.get["n"]), int(seen_after.get["n"])
+        flagged.unpersist()
+        inserted = n_after - n_before
+        return StepCounts(processed=n_raw, inserted=inserted, updated=n_valid - inserted, rejected=n_rejected), audit_rows
+
     # ------------------------------------------------------------------- gold
     def publish_batch(self, b: Batch, run_id: str) -> StepCounts:
         """Version channels, overwrite videos, load B's facts and refresh the marts."""
@@ -314,13 +332,17 @@ class Warehouse:
         channels = self.silver(by["channels"], b).where(F.col("_batch_id") == b.batch_id)
         videos = self.silver(by["videos"], b).where(F.col("_batch_id") == b.batch_id)
 
-        old_channels = self.dim_channels(prev) if prev else unknown_channel(self.spark, initial_at)
-        dim_c = scd2_merge(old_channels, channels, b.processed_at, max_key(old_channels, "channel_sk"))
-        dim_c.write.mode("overwrite").parquet(self.dim_dir("dim_channels", b))
+        def version_channels() -> None:
+            old = self.dim_channels(prev) if prev else unknown_channel(self.spark, initial_at)
+            dim = scd2_merge(old, channels, b.processed_at, max_key(old, "channel_sk"))
+            dim.write.mode("overwrite").parquet(self.dim_dir("dim_channels", b))
+
+        def overwrite_videos() -> None:
+            old = self.dim_videos(prev) if prev else unknown_video(self.spark, initial_at)
+            dim = scd1_merge(old, videos, b.processed_at, max_key(old, "video_sk"))
+            dim.write.mode("overwrite").parquet(self.dim_dir("dim_videos", b))
 
-        old_videos = self.dim_videos(prev) if prev else unknown_video(self.spark, initial_at)
-        dim_v = scd1_merge(old_videos, videos, b.processed_at, max_key(old_videos, "video_sk"))
-        dim_v.write.mode("overwrite").parquet(self.dim_dir("dim_videos", b))
+        self._parallel([version_channels, overwrite_videos])
 
         n_facts = self.load_facts(b)
         self.refresh_marts(b)
@@ -350,5 +372,6 @@ class Warehouse:
 
     def refresh_marts(self, b: Batch) -> None:
         """Discard and recompute the three marts over all facts up to ``b``."""
-        for name, df in self.marts_for(b).items():
-            df.write.mode("overwrite").parquet(self.dim_dir(name, b))
+        marts = self.marts_for(b)
+        self._parallel([lambda n=n, df=df: df.write.mode("overwrite").parquet(self.dim_dir(n, b))
+                        for n, df in marts.items()])
