@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tributary.functions.text import strip_unicode
+from tributary.functions.text import WHITESPACE_CLASS, strip_unicode
 
 # A plain number: optional sign, ASCII digits with at most one decimal point and
 # at least one digit, optional exponent.
@@ -42,14 +42,15 @@ def normalize_metric(c: Column, stripped: bool = False) -> Column:
     ``stripped=True`` when ``c`` is already stripped of white space.
     """
     base = c if stripped else strip_unicode(c)
+    # One match splits the upper-cased text into its body (white space before the
+    # suffix dropped) and an optional trailing suffix.
+    pattern = f"(?s)\\A(.*?){WHITESPACE_CLASS}*([KMB]?)\\z"
     text = F.upper(base)
-    last = F.substring(text, -1, 1)
+    body = F.regexp_extract(text, pattern, 1)
+    suffix = F.regexp_extract(text, pattern, 2)
     multiplier = F.lit(1.0)
-    for suffix, factor in METRIC_SUFFIXES.items():
-        multiplier = F.when(last == suffix, F.lit(factor)).otherwise(multiplier)
-    has_suffix = last.isin(*METRIC_SUFFIXES)
-    without_suffix = strip_unicode(F.substring(text, F.lit(1), F.length(text) - F.lit(1)))
-    body = F.when(has_suffix, without_suffix).otherwise(text)
+    for letter, factor in METRIC_SUFFIXES.items():
+        multiplier = F.when(suffix == letter, F.lit(factor)).otherwise(multiplier)
     number = F.regexp_replace(body, ",", "")
     product = _try_cast(number, "double") * multiplier
     parsed = F.when(number.rlike(NUMBER_PATTERN), _try_cast(product, "bigint"))

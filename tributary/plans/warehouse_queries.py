@@ -477,3 +477,15 @@ def landed_video_log(spark: SparkSession, folder: str) -> DataFrame:
     if len(wh.batches) > 1:
         wh.land_entity(VIDEOS, wh.batches[1])
     return wh.bronze(VIDEOS).select(*VIDEOS.raw_columns, "_loaded_at", "_source_file", "_batch_id", "_row_seq")
+
+
+def author_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per commenting author channel: current comments and distinct videos commented on.
+
+    Distinct videos are counted in two aggregation levels (author and video, then
+    author), both combined map-side, so a prolific author never gathers in one task.
+    """
+    state = comment_state(spark, folder).where(F.col("author_channel_id").isNotNull())
+    per_video = state.groupBy("author_channel_id", "video_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_video.groupBy("author_channel_id").agg(
+        F.sum("n").cast("bigint").alias("comments"), F.count(F.lit(1)).cast("bigint").alias("videos"))
