@@ -3,15 +3,15 @@
 Layout below a warehouse root, one directory per batch wherever a batch writes:
 
 * ``bronze/<entity>/_batch_id=<B>``: the raw log, every value as text, with lineage;
-  ``landing_copy/<entity>/<B>``: a CSV copy of each landed batch.
-* ``silver/<entity>/<B>``: the current-state table as it stands after batch B;
-  ``silver_batch/<entity>/<B>``: B's accepted rows as CSV; ``rejected/<entity>/<B>``:
-  B's quarantined rows with reasons as CSV.
+  ``landing_copy/<entity>/_batch_id=<B>``: a CSV copy of each landed batch.
+* ``silver/<entity>/_as_of=<B>``: the current-state table as it stands after batch B;
+  ``silver_batch/<entity>/_batch_id=<B>``: B's accepted rows as CSV;
+  ``rejected/<entity>/_batch_id=<B>``: B's quarantined rows with reasons as CSV.
 * ``metadata/rejected_records``, ``metadata/dq_rules_run``: the shared reject log
   and rule audit, one partition per batch; ``metadata/pipeline_events``: the run
   ledger, appended one event at a time.
-* ``gold/dim_channels/<B>``, ``gold/dim_videos/<B>``, ``gold/mart_*/<B>``: the
-  dimensions and marts after B; ``gold/fact_video_stats/_batch_id=<B>``: B's facts.
+* ``gold/dim_channels/_as_of=<B>``, ``gold/dim_videos/_as_of=<B>``,
+  ``gold/mart_*/_as_of=<B>``: the dimensions and marts after B; ``gold/fact_video_stats/_batch_id=<B>``: B's facts.
 
 Every step of batch B reads only the state left by the batch before it and
 overwrites only B's directories, so a failed step can simply be run again and
@@ -260,11 +260,12 @@ class Warehouse:
             F.col("file_row").cast("bigint").alias("_row_seq"),
             F.monotonically_increasing_id().alias("_row_id"))
         target = self.bronze_dir(e.name, b)
-        landed.write.mode("overwrite").parquet(target)
+        seen = Observation(f"landed_{e.name}_{uuid.uuid4().hex[:8]}")
+        landed.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
         written = self.spark.read.schema(bronze_schema(e)).parquet(target)
         write_csv(written.drop("_row_id", "_source_path"),
                   self.path("landing_copy", e.name, f"_batch_id={b.batch_id}"))
-        return written.count()
+        return int(seen.get["n"])
 
     # ----------------------------------------------------------------- silver
     def validate_batch(self, b: Batch, run_id: str) -> StepCounts:
@@ -356,8 +357,10 @@ class Warehouse:
         fact_key_after = max_key(self.facts(prev), "fact_key") if prev else 0
         facts = gold.fact_rows(videos, self.dim_videos(b), self.dim_channels(b),
                                self.silver(by["comments"], b), b.batch_id, fact_key_after)
-        facts.drop("_batch_id").write.mode("overwrite").parquet(self.fact_dir(b))
-        return self.spark.read.parquet(self.fact_dir(b)).count()
+        seen = Observation(f"facts_{uuid.uuid4().hex[:8]}")
+        facts.drop("_batch_id").observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            self.fact_dir(b))
+        return int(seen.get["n"])
 
     def marts_for(self, b: Batch) -> dict[str, DataFrame]:
         """The three marts computed on the state after batch ``b`` (not written)."""
