@@ -40,7 +40,9 @@ class Block:
     """Words of the texts ``first_text`` to ``first_text + len(counts)``."""
 
     first_text: int
-    data: np.ndarray  # lower-cased bytes, a line feed between texts
+    raw: np.ndarray  # the texts' bytes, a line feed between texts
+    bounds: np.ndarray  # where each text begins, then the end
+    data: np.ndarray  # the same bytes, lower-cased
     in_word: np.ndarray  # for each byte, whether it belongs to a word
     starts: np.ndarray  # of each word
     ends: np.ndarray
@@ -99,6 +101,6 @@ def blocks(texts: pa.Array, word_bytes: np.ndarray) -> Iterator[Block]:
         in_word = word_bytes[raw]
         edge = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
         starts, ends = edge[::2], edge[1::2]
-        bounds = total[at : to + 1] - total[at]
-        yield Block(at, _LOWER[raw], in_word, starts, ends, np.searchsorted(starts, bounds))
+        bounds = np.minimum(total[at : to + 1] - total[at], len(raw))
+        yield Block(at, raw, bounds, _LOWER[raw], in_word, starts, ends, np.searchsorted(starts, bounds))
         at = to
