@@ -175,7 +175,7 @@ def predicted(text: Column, model: LanguageModel, spark) -> Column:
     return run(text)
 
 
-def accepted(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: list[str] | None = None, text: str = "text") -> DataFrame:
+def accepted(docs: DataFrame, model: LanguageModel, min_score: float = 0.35, languages: list[str] | None = None, text: str = "text") -> DataFrame:
     """The documents whose language is one of ``languages`` (default: all learned) with at least ``min_score``."""
     guess = predicted(docs[f"`{text}`"], model, docs.sparkSession)
     wanted = languages or model.languages
