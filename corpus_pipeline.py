@@ -8,6 +8,7 @@ last returns the mix: passages of documents with the slot that each fills.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.llm import decontaminate, language_id, line_dedup, mixing, simhash
 from tributary.llm.storage import staged
@@ -20,7 +21,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages that an earlier document holds are cut; documents that held nothing else go."""
-    return line_dedup.without_repeated_lines(docs)
+    return line_dedup.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One and a half times the words of the corpus, mixed from its sources by weight."""
-    return mixing.mixed_texts(docs, weights=(3, 1, 2), share=1.5, most=2.0)
+    mix = mixing.mixed_texts(docs, weights=(3, 1, 2), share=1.5, most=2.0)
+    return mix.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 STAGES = [
