@@ -27,7 +27,7 @@ COMMON_WORDS = (
 #: What each class removes from a text to leave its own characters; the rest is the last class.
 CHARACTER_CLASSES = (r"\P{Ll}+", r"\P{Lu}+", r"\P{Nd}+", r"[^\s]+", r"""[^.,;:!?'"()-]+""")
 MIN_CHARS, MIN_WORDS = 100, 30
-MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.35, 0.6
+MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.28, 0.6
 WINDOW = 5
 
 
