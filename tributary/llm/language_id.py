@@ -120,7 +120,8 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", key: str
     """Learn from about ``sample_rows`` texts of each language; null texts and languages don't count."""
     labelled = docs.where(F.col(text).rlike(r"\p{L}") & F.col(language).isNotNull())
     sizes = labelled.groupBy(language).agg(F.count("*").alias("rows"))
-    sample = labelled.join(sizes, language).where(sampled(F.col(key), F.col("rows"), sample_rows))
+    # One row per language, fewer than the model's weights, which every task gets anyway.
+    sample = labelled.join(F.broadcast(sizes), language).where(sampled(F.col(key), F.col("rows"), sample_rows))
     table = sample.select(F.col(language).alias("language"), gram_counts(F.col(text)).alias("grams")).select("language", "grams.column", "grams.n").toArrow()
     table = table.sort_by("language").to_pydict()
     languages = sorted(set(table["language"]))
