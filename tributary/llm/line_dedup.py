@@ -13,13 +13,16 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tributary.llm.storage import ROW, packed, staged, staged_rows
+from tributary.llm.words import SPACED, blocks, mixed, powers
 
 
 def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -93,12 +96,29 @@ def repeated_lines(a: list[int], b: list[int], words: list[int], min_words: int)
 
 
 def lines_of(text: Column) -> Column:
-    """Hash and number of words of each line that has a word, and its place in the text."""
-    def line(value: Column, at: Column) -> Column:
-        trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
-        return F.struct(at.alias("at"), F.xxhash64(trimmed).alias("hash"), F.when(trimmed != "", F.size(F.split(trimmed, r"\s+"))).otherwise(0).alias("words"))
-
-    return F.filter(F.transform(F.split(text, "\n"), line), lambda x: x["words"] > 0)
+    """Place in the text, hash and number of words of each line that has a word."""
+    kind = pa.struct([("at", pa.int32()), ("hash", pa.int64()), ("words", pa.int32())])
+
+    @arrow_udf("array<struct<at:int,hash:bigint,words:int>>")
+    def run(texts: pa.Array) -> pa.Array:
+        parts, counts = [], [np.zeros(1, np.int64)]
+        for block in blocks(texts, SPACED):
+            words = replace(block, data=block.raw).hashes()  # case counts
+            up, down = powers(len(words))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)])])
+            breaks = np.flatnonzero(block.raw == 10)
+            line = np.searchsorted(breaks, block.starts)
+            first = np.flatnonzero(np.diff(line, prepend=-1))
+            last = np.append(first[1:], len(words))[: len(first)]
+            holder = block.text_of(first)
+            at = line[first] - np.searchsorted(breaks, block.bounds)[holder]
+            parts.append((at, mixed((sums[last] - sums[first]) * down[first]).view(np.int64), last - first))
+            counts.append(np.bincount(holder, minlength=len(block.counts)))
+        columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *x]), t.type) for x, t in zip(list(zip(*parts)) or [[]] * 3, kind)]
+        offsets = pa.array(np.cumsum(np.concatenate(counts)), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(kind)))
+
+    return run(text)
 
 
 def lines_to_cut(lines: DataFrame, min_words: int) -> DataFrame:
@@ -139,7 +159,7 @@ def deduplicated_lines(docs: DataFrame, min_words: int = 20, text: str = "text",
             kept.append("\n".join(line for i, line in enumerate(value.split("\n")) if i not in gone) if gone else value)
         return pa.array(kept, pa.string())
 
-    found = rows.join(cuts, ROW, "left").withColumn("short", without(F.when(F.col("cut").isNotNull(), F.col(f"doc.`{text}`")), F.col("cut")))
+    found = rows.join(cuts.hint("merge"), ROW, "left").withColumn("short", without(F.when(F.col("cut").isNotNull(), F.col(f"doc.`{text}`")), F.col("cut")))
     value = F.when(F.col("cut").isNotNull(), F.col("short")).otherwise(F.col(f"doc.`{text}`"))
     doc = F.struct(*[value.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])
     return found.select(doc.alias("doc"), F.coalesce(F.size("cut"), F.lit(0)).alias("n_lines_cut"), value.rlike(r"\S").alias("has_words"))
