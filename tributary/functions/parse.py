@@ -53,7 +53,9 @@ def normalize_metric(c: Column, stripped: bool = False) -> Column:
         multiplier = F.when(suffix == letter, F.lit(factor)).otherwise(multiplier)
     number = F.regexp_replace(body, ",", "")
     product = _try_cast(number, "double") * multiplier
-    parsed = F.when(number.rlike(NUMBER_PATTERN), _try_cast(product, "bigint"))
+    # 2^63 - 1 rounds to 2^63 as a double, which a cast would clip back into range.
+    in_range = F.abs(product) < F.lit(float(1 << 63))
+    parsed = F.when(number.rlike(NUMBER_PATTERN) & in_range, _try_cast(product, "bigint"))
     return F.when(F.coalesce(base == "", F.lit(True)), F.lit(0).cast("bigint")).otherwise(parsed)
 
 

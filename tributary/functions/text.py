@@ -14,7 +14,10 @@ WHITESPACE_CLASS = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
-_EDGE_WHITESPACE = f"\\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
+#: The same characters, to trim by.
+WHITESPACE = "".join(map(chr, [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 #: Values that mean "no value" once stripped.
 MISSING_TOKENS = ("", "nan")
@@ -25,7 +28,7 @@ MAX_TEXT_LENGTH = 255
 
 def strip_unicode(c: Column) -> Column:
     """Remove leading and trailing white space; inner characters stay. NULL stays NULL."""
-    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def clean_string(c: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast, dimension lookups and point-in-time lookups."""
+"""Joins: dimension lookups, point-in-time lookups and child counts."""
 
 from __future__ import annotations
 
@@ -7,32 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest side, in rows, that is replicated to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 UNKNOWN_KEY = -1
 
 
-def maybe_broadcast(small: DataFrame, known_rows: int | None) -> DataFrame:
-    """Mark ``small`` for broadcast only when its row count is known and under the limit.
-
-    Otherwise the planner keeps its own choice (AQE still converts to a broadcast
-    at run time when the shuffled side turns out small).
-    """
-    if known_rows is not None and known_rows <= BROADCAST_ROW_LIMIT:
-        return F.broadcast(small)
-    return small
-
-
-def dim_lookup(rows: DataFrame, dim: DataFrame, key: str, sk: str, dim_rows: int | None = None) -> DataFrame:
+def dim_lookup(rows: DataFrame, dim: DataFrame, key: str, sk: str) -> DataFrame:
     """Left equi-join to a dimension by business key; a miss or NULL key gives -1."""
-    lookup = maybe_broadcast(dim.select(key, sk), dim_rows)
+    lookup = dim.select(key, sk)
     return (rows.join(lookup, key, "left")
             .withColumn(sk, F.coalesce(F.col(sk), F.lit(UNKNOWN_KEY).cast("bigint"))))
 
 
 def point_in_time_lookup(rows: DataFrame, dim: DataFrame, key: str, ts: str, start: str, end: str,
-                         carry: Sequence[str], dim_rows: int | None = None) -> DataFrame:
+                         carry: Sequence[str]) -> DataFrame:
     """Left interval join: equal ``key`` and ``start <= ts < end``.
 
     The equality drives a hash or sort-merge join; the interval is a residual
@@ -41,7 +27,6 @@ def point_in_time_lookup(rows: DataFrame, dim: DataFrame, key: str, ts: str, sta
     """
     d = dim.select(F.col(key).alias("_pit_key"), F.col(start).alias("_pit_start"),
                    F.col(end).alias("_pit_end"), *carry)
-    d = maybe_broadcast(d, dim_rows)
     cond = ((F.col(key) == F.col("_pit_key")) & (F.col("_pit_start") <= F.col(ts))
             & (F.col(ts) < F.col("_pit_end")))
     return rows.join(d, cond, "left").drop("_pit_key", "_pit_start", "_pit_end")

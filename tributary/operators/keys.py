@@ -4,41 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.session import fresh_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def assign_dense_keys(df: DataFrame, order_cols: Sequence[str], start_after: int, name: str,
-                      partitions: int | None = None) -> DataFrame:
+def assign_dense_keys(df: DataFrame, order_cols: Sequence[str], start_after: int, name: str) -> DataFrame:
     """Number rows 1..n in ``order_cols`` order and add ``start_after``, without a global sort task.
 
-    Rows are range-partitioned and sorted on ``order_cols`` (which must be unique),
-    each row's position inside its partition is read from
-    ``monotonically_increasing_id``, the per-partition row counts (one number per
-    partition) are summed into offsets on the driver, and the offsets are added
-    back. The result equals ``start_after + row_number() OVER (ORDER BY order_cols)``.
+    Rows are range-partitioned and sorted on ``order_cols`` (which must be unique)
+    and written to the shared folder together with their position inside their
+    partition, so later reads always see the same partitions. The rows before each
+    partition are then added. The result equals
+    ``start_after + row_number() OVER (ORDER BY order_cols)``.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_parts, *order_cols)
+    path = fresh_dir(spark, "numbered")
+    ranged = (df.repartitionByRange(*order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    counts = {r["_pid"]: r["n"] for r in ranged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = {}, 0
-    for p in sorted(counts):
-        offsets[p] = running
-        running += counts[p]
-    offset_col = F.lit(0).cast("bigint")
-    if offsets:
-        offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o).cast("bigint"))])
-        offset_col = F.coalesce(F.element_at(offset_map, pid), F.lit(0).cast("bigint"))
+    ranged.write.parquet(path)
+    ranged = (spark.read.schema(ranged.schema).parquet(path)
+              .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)))
+    # One row per partition.
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    return ranged.withColumn(name, F.lit(start_after).cast("bigint") + offset_col + local + F.lit(1)).drop("_mid")
+    numbered = ranged.join(before, "_pid")
+    key = F.lit(start_after + 1).cast("bigint") + F.col("_before") + local
+    return numbered.withColumn(name, key).drop("_pid", "_mid", "_before")
 
 
 def max_key(df: DataFrame, name: str) -> int:

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.joins import maybe_broadcast, null_safe_differs
+from tributary.operators.joins import null_safe_differs
 from tributary.operators.keys import assign_dense_keys
 
 #: Validity bounds of a version that was never closed, and of first versions.
@@ -23,14 +23,12 @@ VALID_TO_END = datetime(9999, 12, 31, 23, 59, 59)
 UNKNOWN_ID = "UNKNOWN"
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str, source_rows: int | None = None) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Insert new keys and overwrite every column of existing ones (NULLs included).
 
-    Never deletes. ``source`` must hold one row per key. The source keys are
-    broadcast when their count is known to be small; otherwise both sides
-    shuffle on the key.
+    Never deletes. ``source`` must hold one row per key.
     """
-    keys = maybe_broadcast(source.select(key), source_rows)
+    keys = source.select(key)
     kept = target.join(keys, key, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
@@ -67,13 +65,14 @@ def add_unknown_member(dim: DataFrame, member: DataFrame, key: str) -> DataFrame
     return dim.unionByName(member.join(dim.select(key), key, "left_anti"))
 
 
-def scd2_changes(dim: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+def scd2_changes(dim: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str],
+                 sk: str = "channel_sk") -> DataFrame:
     """Batch rows whose tracked attributes differ (NULL equals NULL) from the current version.
 
     Returns the batch columns plus ``old_version`` and the old surrogate key.
     """
     current = dim.where(F.col("is_current")).select(
-        key, F.col("version").alias("old_version"), F.col("channel_sk").alias("old_sk"),
+        key, F.col("version").alias("old_version"), F.col(sk).alias("old_sk"),
         *[F.col(c).alias("_old_" + c) for c in tracked])
     joined = batch.join(current, key, "inner")
     return joined.where(null_safe_differs(tracked)).drop(*["_old_" + c for c in tracked])
@@ -85,8 +84,7 @@ def scd2_new_members(dim: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def scd2_merge(dim: DataFrame, batch: DataFrame, at: datetime, key_after: int, key: str = "channel_id",
-               tracked: Sequence[str] = ("name", "keywords", "tags"), sk: str = "channel_sk",
-               batch_rows: int | None = None) -> DataFrame:
+               tracked: Sequence[str] = ("name", "keywords", "tags"), sk: str = "channel_sk") -> DataFrame:
     """Apply one batch to a Type 2 dimension at time ``at``.
 
     A changed key closes its current version (end ``at``, not current,
@@ -98,7 +96,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, at: datetime, key_after: int, k
     ts = F.lit(at).cast("timestamp_ntz")
     b = batch.select(key, *tracked)
     changes = scd2_changes(dim, b, key, tracked)
-    changed_keys = maybe_broadcast(changes.select(key, F.lit(True).alias("_changed")), batch_rows)
+    changed_keys = changes.select(key, F.lit(True).alias("_changed"))
     marked = dim.join(changed_keys, key, "left")
     closing = F.coalesce(F.col("_changed"), F.lit(False)) & F.col("is_current")
     kept = marked.select(
@@ -122,7 +120,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, at: datetime, key_after: int, k
 
 def scd1_merge(dim: DataFrame, batch: DataFrame, at: datetime, key_after: int, key: str = "video_id",
                attrs: Sequence[str] = ("title", "description", "category_id", "is_live_content", "channel_id"),
-               sk: str = "video_sk", batch_rows: int | None = None) -> DataFrame:
+               sk: str = "video_sk") -> DataFrame:
     """Apply one batch to a Type 1 dimension at time ``at``.
 
     Existing keys get their attributes overwritten (NULLs included), keep their
@@ -131,7 +129,6 @@ def scd1_merge(dim: DataFrame, batch: DataFrame, at: datetime, key_after: int, k
     """
     ts = F.lit(at).cast("timestamp_ntz")
     b = batch.select(key, *[F.col(a).alias("_new_" + a) for a in attrs], F.lit(True).alias("_seen"))
-    b = maybe_broadcast(b, batch_rows)
     matched = dim.join(b, key, "left")
     seen = F.coalesce(F.col("_seen"), F.lit(False))
     kept = matched.select(

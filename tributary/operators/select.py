@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,8 @@ def ordered_split(df: DataFrame, order_cols: Sequence[str], fraction: float, fir
     """Label the first floor(n * fraction) rows ``first`` and the others ``rest``."""
     positioned = ordered_positions(df, order_cols, "_pos")
     total = positioned.count()
-    cut = int(total * fraction)
+    # The fraction as written: 90 * 0.7 is 63, while binary floats give 62.99.
+    cut = int(total * Fraction(str(fraction)))
     return positioned.withColumn(name, F.when(F.col("_pos") <= cut, first).otherwise(rest)).drop("_pos")
 
 

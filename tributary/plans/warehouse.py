@@ -46,7 +46,7 @@ from tributary.operators.quality import REASON_COLUMN
 from tributary.plans import gold
 from tributary.plans.entities import ENTITIES, Entity, conform, flag_rows, silver_schema
 from tributary.sources.feeds import Batch, batch_calendar, read_table
-from tributary.sources.sinks import raw_row_json, write_csv
+from tributary.sources.sinks import CSV_READ_OPTIONS, folder_exists, raw_row_json, read_or_empty, write_csv
 
 STEPS = ("bronze", "silver", "gold")
 MARTS = ("mart_channel_performance", "mart_category_insights", "mart_kpi_summary")
@@ -156,13 +156,19 @@ class Warehouse:
         return self.spark.read.schema(schema + ", _as_of string").parquet(self.path(layer, name))
 
     def csv_folders(self, kind: str, entity: str) -> DataFrame:
-        """Every per-batch CSV folder of a kind, read back as text with ``_batch_id``."""
-        from tributary.sources.sinks import CSV_READ_OPTIONS
-        return self.spark.read.options(**CSV_READ_OPTIONS).csv(self.path(kind, entity))
+        """Every per-batch CSV folder of a kind, read back as text with ``_batch_id``; empty if there is none."""
+        e = next(e for e in ENTITIES if e.name == entity)
+        if kind == "rejected":
+            names = [*e.raw_columns, "_loaded_at", "_source_file", REASON_COLUMN]
+        else:
+            names = [c for c in self.spark.createDataFrame([], silver_schema(e)).columns if c != "_batch_id"]
+        schema = ", ".join(f"`{c}` string" for c in [*names, "_batch_id"])
+        reader = self.spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+        return read_or_empty(reader, "csv", self.path(kind, entity), schema)
 
     def reject_log(self) -> DataFrame:
         schema = REJECT_LOG_SCHEMA + ", _batch_id string, entity string"
-        return self.spark.read.schema(schema).parquet(self.path("metadata", "rejected_records"))
+        return read_or_empty(self.spark.read.schema(schema), "parquet", self.path("metadata", "rejected_records"), schema)
 
     def audit_log(self) -> DataFrame:
         schema = AUDIT_SCHEMA + ", _batch_id string"
@@ -170,11 +176,7 @@ class Warehouse:
 
     def events(self) -> DataFrame:
         """The run ledger's events (empty before the first run)."""
-        path = self.path("metadata", "pipeline_events")
-        try:
-            return self.spark.read.schema(EVENT_SCHEMA).parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], EVENT_SCHEMA)
+        return read_or_empty(self.spark.read.schema(EVENT_SCHEMA), "parquet", self.path("metadata", "pipeline_events"), EVENT_SCHEMA)
 
     # ----------------------------------------------------------------- ledger
     def _log(self, run_id: str, b: Batch, step: str, status: str, counts: StepCounts | None = None,
@@ -211,10 +213,8 @@ class Warehouse:
             counts = {"bronze": self.land_batch, "silver": self.validate_batch,
                       "gold": self.publish_batch}[step](b, run_id)
         except Exception as exc:
-            self._log(run_id, b, step, "failed", error=str(exc)[:4000], trace=traceback.format_exc())
+            self._log(run_id, b, step, "failed", error=str(exc), trace=traceback.format_exc())
             raise
-        finally:
-            self.spark.catalog.clearCache()
         self._log(run_id, b, step, "success", counts)
         return counts
 
@@ -298,10 +298,12 @@ class Warehouse:
         for i, a in enumerate(e.audits):
             n = int(stats[f"_a{i}"])
             audit_rows.append((run_id, a.table_name, a.column_name, a.rule_type, "failed" if n > 0 else "passed", n))
-        if n_rejected:
+        csv_folder = self.path("rejected", e.name, f"_batch_id={b.batch_id}")
+        # A corrected batch that has no rejects any more replaces those of its earlier load.
+        if n_rejected or folder_exists(self.spark, csv_folder):
             rejected = flagged.where(F.col(REASON_COLUMN) != "")
             write_csv(rejected.select(*e.raw_columns, "_loaded_at", "_source_file", REASON_COLUMN),
-                      self.path("rejected", e.name, f"_batch_id={b.batch_id}"))
+                      csv_folder)
             log_cols = [*e.raw_columns, "_loaded_at", "_source_file", "_batch_id"]
             (rejected.select(
                 F.lit(run_id).alias("run_id"), F.lit(e.silver_table).alias("source_table"),
@@ -317,7 +319,7 @@ class Warehouse:
         before = self.silver(e, prev) if prev else self.spark.createDataFrame([], silver_schema(e))
         seen_before = Observation(f"before_{e.name}_{uuid.uuid4().hex[:8]}")
         seen_after = Observation(f"after_{e.name}_{uuid.uuid4().hex[:8]}")
-        state = upsert(before.observe(seen_before, F.count(F.lit(1)).alias("n")), rows, e.key, source_rows=n_valid)
+        state = upsert(before.observe(seen_before, F.count(F.lit(1)).alias("n")), rows, e.key)
         state.observe(seen_after, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(self.silver_dir(e.name, b))
         n_before, n_after = int(seen_before.get["n"]), int(seen_after.get["n"])
         flagged.unpersist()

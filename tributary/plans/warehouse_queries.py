@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from tributary.operators import ledger
 from tributary.operators.joins import attach_child_counts
-from tributary.operators.merge import CHANNEL_DIM_SCHEMA, UNKNOWN_ID, VALID_FROM_START, VALID_TO_END
+from tributary.operators.merge import CHANNEL_DIM_SCHEMA, UNKNOWN_ID, VALID_FROM_START, VALID_TO_END, VIDEO_DIM_SCHEMA
 from tributary.plans import gold
 from tributary.plans.entities import CHANNELS, COMMENTS, ENTITIES, VIDEOS, flag_rows, silver_schema
 from tributary.plans.feed_queries import batch_entity_grid
@@ -220,7 +220,7 @@ def widened_latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def stuck_on_unknown_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Facts left on the unknown channel although their channel arrived in the dimension."""
     wh = warehouse_for(spark, folder)
-    facts = _facts_with_batch(spark, wh).where((F.col("channel_sk") == -1) & F.col("channel_id").isNotNull())
+    facts = _facts_with_batch(spark, wh).where(F.col("bound_channel_id").isNull() & F.col("channel_id").isNotNull())
     first = wh.dim_channels().where(F.col("version") == 1).select("channel_id", "_created_at")
     first = _batch_of_time(spark, wh, first, "_created_at", "channel_batch_id")
     return facts.join(first, "channel_id", "inner").select("batch_id", "video_id", "channel_id", "channel_batch_id")
@@ -274,8 +274,9 @@ def recomputed_marts(spark: SparkSession, folder: str) -> DataFrame:
 def channel_mart_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The channel mart as it stood after each batch (all snapshots in one scan)."""
     wh = warehouse_for(spark, folder)
-    snaps = spark.read.parquet(wh.path("gold", "mart_channel_performance"))
-    return snaps.select(F.col("_as_of").cast("string").alias("batch_id"), "channel_id", "total_videos",
+    schema = "channel_id string, total_videos int, total_views bigint, estimated_revenue decimal(15,2)"
+    snaps = wh.snapshots("gold", "mart_channel_performance", schema)
+    return snaps.select(F.col("_as_of").alias("batch_id"), "channel_id", "total_videos",
                         "total_views", "estimated_revenue")
 
 
@@ -340,7 +341,7 @@ def gold_progress(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_for(spark, folder)
     ch = wh.snapshots("gold", "dim_channels", CHANNEL_DIM_SCHEMA).groupBy("_as_of").agg(
         F.count(F.lit(1)).alias("dim_channel_rows"), F.count_if(F.col("is_current")).alias("current_channels"))
-    vi = spark.read.parquet(wh.path("gold", "dim_videos")).groupBy("_as_of").agg(
+    vi = wh.snapshots("gold", "dim_videos", VIDEO_DIM_SCHEMA).groupBy("_as_of").agg(
         F.count(F.lit(1)).alias("dim_video_rows"))
     cal = _calendar(spark, wh)
     per_batch = wh.facts().groupBy(F.col("_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("batch_fact_rows"))
@@ -361,9 +362,11 @@ def final_kpi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def initial_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    """Reset a warehouse, load only the initial batch and report its KPI summary."""
+    """Start a new warehouse, load only the initial batches and report its KPI summary."""
     batches = batch_calendar(spark, folder)
-    initial = [b for b in batches if b.batch_type == "initial"][:1] or batches[:1]
+    initial = [b for b in batches if b.batch_type == "initial"]
+    if not initial:
+        raise ValueError("the batch calendar has no initial batch")
     wh = Warehouse(spark, fresh_dir(spark, "warehouse-initial"), folder, batches=initial)
     wh.run()
     return wh.mart("mart_kpi_summary")

@@ -55,27 +55,24 @@ def batch_calendar(spark: SparkSession, folder: str) -> list[Batch]:
     The calendar is control metadata with one row per batch, so it is brought to
     the driver to sequence the per-batch runs.
     """
-    rows = (read_table(spark, folder, "feed_batches")
-            .select("batch_id", "batch_type", "processed_at")
-            .limit(MAX_BROADCAST_BATCHES + 1).collect())
-    if len(rows) > MAX_BROADCAST_BATCHES:
-        raise ValueError("batch calendar is too long to sequence on the driver")
+    rows = read_table(spark, folder, "feed_batches").select("batch_id", "batch_type", "processed_at").collect()
     ordered = sorted(rows, key=lambda r: (r["processed_at"], r["batch_id"]))
     return [Batch(r["batch_id"], r["batch_type"], r["processed_at"], i + 1) for i, r in enumerate(ordered)]
 
 
 def calendar_frame(spark: SparkSession, batches: list[Batch]) -> DataFrame:
     """The calendar as a small DataFrame (batch_id, batch_type, processed_at, batch_seq)."""
-    return spark.createDataFrame(
+    frame = spark.createDataFrame(
         [(b.batch_id, b.batch_type, b.processed_at, b.seq) for b in batches],
         "batch_id string, batch_type string, processed_at timestamp_ntz, batch_seq int")
+    return F.broadcast(frame) if len(batches) <= MAX_BROADCAST_BATCHES else frame
 
 
 def with_calendar(df: DataFrame, calendar: DataFrame, on: str = "batch_id") -> DataFrame:
     """Attach processed_at and batch_seq to rows by batch id.
 
-    The calendar holds one row per batch and its length is checked when it is
-    built, so it is broadcast and the feed is never shuffled for this join.
+    The calendar holds one row per batch; unless it is very long it comes marked for
+    broadcast, and the feed is not shuffled for this join.
     """
     cal = calendar.select(F.col("batch_id").alias(on), "processed_at", "batch_seq")
-    return df.join(F.broadcast(cal), on, "left")
+    return df.join(cal, on, "left")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 #: CSV options shared by every writer: a header row, values never trimmed,
@@ -57,3 +58,27 @@ def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict | None
     """Read a published table back (timestamps without zone stay without zone)."""
     return (spark.read.format("jdbc").option("url", url).option("dbtable", table)
             .option("preferTimestampNTZ", "true").options(**(properties or {})).load())
+
+
+def read_or_empty(reader: DataFrameReader, kind: str, path: str, schema: str) -> DataFrame:
+    """Read a folder that appears with its first rows; before that it counts as empty.
+
+    Any other failure to read is raised.
+    """
+    try:
+        return reader.format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return SparkSession.active().createDataFrame([], schema)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, in whichever store it lies."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
