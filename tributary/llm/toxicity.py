@@ -123,7 +123,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "
     rows = F.when(F.col("toxic") == 1, sizes[1]).otherwise(sizes[0])
     chosen = marks.where(sampled(F.col(key), rows, sample_rows))
     weight = F.greatest(rows / sample_rows, F.lit(1.0))
-    sample = docs.where(F.col(text).isNotNull()).join(chosen, key).select(F.col(text).alias("text"), F.col("toxic").cast("double"), weight.alias("weight"))
+    # At most about twice ``sample_rows`` keys.
+    sample = docs.where(F.col(text).isNotNull()).join(F.broadcast(chosen), key).select(F.col(text).alias("text"), F.col("toxic").cast("double"), weight.alias("weight"))
     sample = staged(sample.dropDuplicates(["text"]), "labelled-sample")
     calibrates = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(3)) == 0
     lexicon = learned_lexicon(sample.where(~calibrates))
