@@ -116,7 +116,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, text
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     empty_spans, empty_items = F.expr("cast(array() as array<struct<word:int,length:int>>)"), F.expr("cast(array() as array<string>)")
-    return rows.join(found, ROW, "left").select(
+    return rows.join(found.hint("merge"), ROW, "left").select(
         "doc", F.col("scan.n_words").alias("n_words"),
         F.coalesce("spans", empty_spans).alias("spans"), F.coalesce("items", empty_items).alias("items"),
     )

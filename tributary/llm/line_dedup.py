@@ -148,7 +148,8 @@ def deduplicated_lines(docs: DataFrame, min_words: int = 20, text: str = "text",
     """
     rows = staged_rows(packed(docs, None), "line-documents")
     place = F.struct(F.col(f"doc.`{key}`").isNull().alias("last"), F.col(f"doc.`{key}`").alias("key"), F.col(ROW).alias("row_id"))
-    lines = staged(rows.select(place.alias("place"), lines_of(F.col(f"doc.`{text}`")).alias("lines")).where(F.size("lines") > 0), "lines")
+    lines = staged(rows.select(place.alias("place"), lines_of(F.col(f"doc.`{text}`")).alias("lines")), "lines")
+    lines = lines.where(F.size("lines") > 0)  # on what is written: a filter on the plan would hash the lines twice
     cuts = staged(lines_to_cut(lines, min_words), "line-cuts")
 
     @arrow_udf("string")

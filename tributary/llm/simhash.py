@@ -247,4 +247,4 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4
     order = F.struct(F.col(f"doc.`{key}`").isNull(), F.col(f"doc.`{key}`").alias("key"), F.col("doc.row_id").alias("row_id"))
     first = numbered.groupBy("root").agg(F.min(order).alias("first"))
     kept = first.select(F.col("first.row_id").alias("row_id"))
-    return numbered.select("doc.*").join(kept, "row_id", "left_semi").drop("row_id").select(docs.columns)
+    return numbered.select("doc.*").join(kept.hint("merge"), "row_id", "left_semi").drop("row_id").select(docs.columns)
