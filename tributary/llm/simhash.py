@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tributary.llm.components import smallest_reachable
-from tributary.llm.storage import packed, staged, staged_rows
+from tributary.llm.storage import ROW, packed, staged, staged_rows
 from tributary.llm.words import SPACED, Block, blocks
 
 CHUNK = 4096
@@ -227,12 +227,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, text: str = "text", key: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
     """Every document with its ``fingerprint`` and the smallest key of its group of near-duplicates.
 
-    Returns struct ``doc`` (the input row, or its columns ``keep``), ``print``, ``root`` (one fingerprint of the group)
+    Returns struct ``doc`` (the input row, or its columns ``keep``), ``row_id``, ``print``, ``root`` (one fingerprint of the group)
     and ``component_id``, one row per input row, also for repeated rows. Null and wordless
     texts share fingerprint 0 and so one group. A group whose keys are all null has a null
     ``component_id``.
     """
-    rows = staged(packed(docs, keep, print=fingerprint(docs[f"`{text}`"], shingle)), "fingerprints")
+    rows = staged_rows(packed(docs, keep, print=fingerprint(docs[f"`{text}`"], shingle)), "fingerprints")
     smallest = rows.groupBy("print").agg(F.min(f"doc.`{key}`").alias("component_id"))
     links = fingerprint_links(smallest.select("print"), max_bits)
     groups = smallest.join(smallest_reachable(links).withColumnRenamed("node", "print"), "print", "left")
@@ -243,8 +243,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of each group stays: the one with the smallest key, or one of them if that repeats."""
-    numbered = near_duplicate_groups(staged_rows(docs, "documents"), shingle, max_bits, text, key)
-    order = F.struct(F.col(f"doc.`{key}`").isNull(), F.col(f"doc.`{key}`").alias("key"), F.col("doc.row_id").alias("row_id"))
+    numbered = near_duplicate_groups(docs, shingle, max_bits, text, key)
+    order = F.struct(F.col(f"doc.`{key}`").isNull(), F.col(f"doc.`{key}`").alias("key"), F.col(ROW).alias("row_id"))
     first = numbered.groupBy("root").agg(F.min(order).alias("first"))
     kept = first.select(F.col("first.row_id").alias("row_id"))
-    return numbered.select("doc.*").join(kept.hint("merge"), "row_id", "left_semi").drop("row_id").select(docs.columns)
+    return numbered.select(ROW, "doc").join(kept.hint("merge"), ROW, "left_semi").select("doc.*")

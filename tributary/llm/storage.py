@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.session import fresh_dir
 
 ROW = "row_id"
+_watchers: list[list[str]] = []
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
@@ -17,10 +21,30 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     used, and fix any ids that the plan made up.
     """
     path = fresh_dir(df.sparkSession, label)
+    for made in _watchers:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def watched_tables() -> Iterator[list[str]]:
+    """Lists the folders that ``staged`` makes meanwhile."""
+    made: list[str] = []
+    _watchers.append(made)
+    try:
+        yield made
+    finally:
+        _watchers.pop()
+
+
+def remove_tables(spark: SparkSession, made: list[str]) -> None:
+    """Delete folders listed by ``watched_tables``; nothing may read them any more."""
+    for folder in made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def staged_rows(df: DataFrame, label: str) -> DataFrame:
     """As ``staged``, with a unique ``row_id``, so that repeated or null keys do no harm."""
     return staged(df.withColumn(ROW, F.monotonically_increasing_id()), label)
