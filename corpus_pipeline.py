@@ -17,6 +17,7 @@ from tributary.llm import decontaminate, language_id, line_dedup, mixing, simhas
 from tributary.llm.storage import remove_tables, staged, watched_tables
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+BATCH_BYTES = "4m"  # of text that a Python worker gets at once; several workers share an executor's memory
 _finished: list[str] = []  # working tables behind the last stage's result
 
 
@@ -25,6 +26,7 @@ def stage(function: Stage) -> Stage:
 
     @functools.wraps(function)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         remove_tables(spark, _finished)
         _finished.clear()
         with watched_tables() as made:

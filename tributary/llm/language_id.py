@@ -22,7 +22,7 @@ from pyspark.sql.functions import arrow_udf
 from tributary.llm.folds import sampled
 
 DIMENSIONS = 1 << 16
-BLOCK_CHARS = 1 << 19
+BLOCK_CHARS = 1 << 17
 UNKNOWN = "und"
 
 

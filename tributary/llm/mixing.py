@@ -149,17 +149,25 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float], text: str = "text", *
     replaced.
     """
     rows, _, pieces = mixed(docs, weights, text=text, **options)
+    # A document meets all its pieces at once, so that a long text is sent and split only once.
+    pieces = pieces.groupBy(ROW).agg(F.collect_list(F.struct("slot", "first_word", "words")).alias("pieces"))
 
-    @arrow_udf("string")
-    def passage(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
+    @arrow_udf("array<string>")
+    def passages(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
         found = []
-        for value, first, n in zip(texts.to_pylist(), firsts.to_pylist(), counts.to_pylist()):
-            block = next(blocks(pa.array([value]), SPACED))
-            begin = block.starts[first] if first else 0
-            end = block.starts[first + n] if first + n < len(block.starts) else None
-            found.append(value.encode()[begin:end].decode())
-        return pa.array(found, pa.string())
-
-    cut = passage(F.col(f"doc.`{text}`"), F.col("first_word"), F.col("words"))
-    columns = [cut.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns if c != "slot"]
-    return pieces.join(rows, ROW).select("slot", *columns)
+        for value, starts, sizes in zip(texts, firsts, counts):
+            block = next(blocks(pa.array([value.as_py()]), SPACED))
+            raw, cut = value.as_py().encode(), []
+            for first, n in zip(starts.as_py(), sizes.as_py()):
+                begin = block.starts[first] if first else 0
+                end = block.starts[first + n] if first + n < len(block.starts) else None
+                cut.append(raw[begin:end].decode())
+            found.append(cut)
+        return pa.array(found, pa.list_(pa.string()))
+
+    others = F.struct(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in (text, "slot")])
+    cut = passages(F.col(f"doc.`{text}`"), F.col("pieces.first_word"), F.col("pieces.words"))
+    found = pieces.join(rows, ROW).select(others.alias("others"), F.arrays_zip(F.col("pieces.slot").alias("slot"), cut.alias("text")).alias("passages"))
+    found = found.select("others", F.explode("passages").alias("passage"))
+    columns = [F.col("passage.text").alias(c) if c == text else F.col(f"others.`{c}`") for c in docs.columns if c != "slot"]
+    return found.select("passage.slot", *columns)

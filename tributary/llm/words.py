@@ -2,7 +2,8 @@
 
 Bytes from 0x80 up belong to non-ASCII characters and count as word characters in both
 word kinds, so no decoding is needed. A-Z is lower-cased. Work goes through the texts in
-blocks of about a megabyte; only a single longer text makes a longer block.
+blocks of about 256 KB, as the working arrays of a block take some 50 times its size; only a
+single longer text makes a longer block.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 MULTIPLIER = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
