@@ -44,13 +44,14 @@ def flag_repeats(df: DataFrame, partition_cols: Sequence[str], key: str, order_c
     column unique per physical row. Instead of a window over (partition, key),
     which would sort a hot key's rows in one task, the first occurrence of each
     key is found with an aggregate (combined map-side, so hot keys cost one row
-    per task) and joined back; AQE's skew-join handling splits a hot key's rows
+    per task) and joined back, for keys that occur more than once; AQE's skew-join handling splits a hot key's rows
     on the probe side. NULL keys are never repeats.
     """
     position = F.struct(*[F.col(c) for c in order_cols], F.col(row_id))
     firsts = (df.where(F.col(key).isNotNull())
               .groupBy(*partition_cols, key)
-              .agg(F.min(position).alias("_first_position")))
+              .agg(F.min(position).alias("_first_position"), F.count(F.lit(1)).alias("_times"))
+              .where("_times > 1").drop("_times"))
     joined = df.join(firsts, [*partition_cols, key], "left")
     repeat = F.coalesce(position != F.col("_first_position"), F.lit(False))
     return joined.withColumn(name, repeat).drop("_first_position")
