@@ -13,6 +13,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tributary.plans import gold
+from tributary.plans.content_reports import category_mix
+from tributary.plans.entities import VIDEOS
+from tributary.plans.feed_queries import split_feed, staged_videos
+from tributary.plans.integrity import audit
 from tributary.plans.warehouse import Warehouse
 from tributary.sources.feeds import CHANNEL_COLUMNS, COMMENT_COLUMNS, VIDEO_COLUMNS
 
@@ -134,3 +139,35 @@ def test_replaying_the_last_batch_changes_nothing(warehouse):
     assert sorted(map(tuple, warehouse.facts().collect())) == before
     assert sorted(map(tuple, warehouse.dim_channels().collect())) == dims
     assert warehouse.pending() == []
+
+
+def test_category_mix_adds_up(warehouse):
+    latest = gold.latest_snapshots(warehouse.facts())
+    videos_now = gold.current_videos(warehouse.dim_videos(), warehouse.silver(VIDEOS))
+    assert {tuple(r) for r in category_mix(latest, videos_now).collect()} == {
+        ("c1", "Music", 2720000, 1.0), ("c2", "UNKNOWN", 1253, 1.0), ("UNKNOWN", "Music", 0, None)}
+
+
+def test_integrity_audit_counts_each_fault(warehouse):
+    tables = warehouse.tables()
+    assert all(r.violations == 0 for r in audit(tables).collect())
+    comments = tables["silver.comments"]
+    tables["silver.comments"] = comments.unionByName(comments.where(F.col("_batch_id") == B2))
+    tables["gold.dim_channels"] = tables["gold.dim_channels"].where("channel_sk <> -1")
+    found = {(r.table_name, r.column_name, r.constraint_type): (r.rows_checked, r.violations) for r in audit(tables).collect()}
+    assert len(found) == 12
+    assert {k: v for k, v in found.items() if v[1]} == {
+        ("silver.comments", "comment_id", "primary_key"): (7, 2),
+        ("gold.fact_video_stats", "channel_sk", "foreign_key"): (5, 1)}
+
+
+def test_staging_quarantines_rejected_rows(warehouse, spark, scratch):
+    judged = split_feed(spark, warehouse.feeds_dir, VIDEOS, f"{scratch}/judged")
+    rejected = judged.where("verdict = 'rejected'").select("source_file", "file_row", "Id", "_reject_reason")
+    assert {tuple(r) for r in rejected.collect()} == {
+        ("b1/video_feed.csv", 4, "v4", "ViewsCount cannot be negative; "),
+        ("b1/video_feed.csv", 5, "v4", "Duplicate video ID in batch; "),
+        ("b2/video_feed.csv", 3, "v6", "Null Channel ID; LikesCount cannot be negative; Data type casting failure; ")}
+    staged = staged_videos(spark, warehouse.feeds_dir)
+    assert sorted((r._batch_id, r.video_id, r.views_count) for r in staged.collect()) == [
+        (B1, "v1", 10000), (B1, "v2", 1253), (B1, "v3", 0), (B2, "v1", 20000), (B2, "v5", 2700000)]

@@ -30,6 +30,7 @@ from tributary.operators.select import (
     semi_join,
 )
 from tributary.plans.entities import CHANNELS, COMMENTS, ENTITIES, VIDEOS, Entity, conform, flag_rows
+from tributary.session import fresh_dir
 from tributary.sources.feeds import (
     ROW_ID,
     Batch,
@@ -50,14 +51,6 @@ def flagged_feed(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     return flag_rows(raw, entity, "batch_id", ORDER_IN_BATCH, ROW_ID)
 
 
-def staged_rows(spark: SparkSession, folder: str, entity: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted rows of a feed, cleansed and typed, stamped with batch and processing time."""
-    flagged = flagged_feed(spark, folder, entity).where(F.col(REASON_COLUMN) == "")
-    cal = calendar_frame(spark, batch_calendar(spark, folder))
-    flagged = with_calendar(flagged, cal)
-    return conform(flagged, entity, F.col("processed_at"), F.col("batch_id"), keep=keep)
-
-
 def batch_entity_grid(spark: SparkSession, batches: list[Batch], entities: list[str]) -> DataFrame:
     """One row per batch and entity name (the calendar is small and bounded)."""
     return spark.createDataFrame([(b.batch_id, b.seq, e) for b in batches for e in entities],
@@ -209,6 +202,25 @@ def conformed_channels(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("processed_at").alias("_cleansed_at"), F.col("batch_id").alias("_batch_id"))
 
 
+def split_feed(spark: SparkSession, folder: str, entity: Entity, target: str) -> DataFrame:
+    """Judge a feed once and write it to ``target``: accepted rows apart from quarantined ones.
+
+    Returns what was written: raw values, lineage, rule outcomes, the reject reason and
+    ``verdict``, 'accepted' or 'rejected', which is also the partition that a row lies in.
+    """
+    flagged = flagged_feed(spark, folder, entity)
+    judged = flagged.withColumn("verdict", F.when(F.col(REASON_COLUMN) == "", "accepted").otherwise("rejected"))
+    judged.write.partitionBy("verdict").parquet(target)
+    return spark.read.schema(judged.schema).parquet(target)
+
+
+def staged_rows(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """Accepted rows of a feed, cleansed and typed; the rejected ones stay in quarantine with their reasons."""
+    judged = split_feed(spark, folder, entity, fresh_dir(spark, f"judged-{entity.name}"))
+    accepted = with_calendar(judged.where("verdict = 'accepted'"), calendar_frame(spark, batch_calendar(spark, folder)))
+    return conform(accepted, entity, F.col("processed_at"), F.col("batch_id"))
+
+
 def staged_channels(spark: SparkSession, folder: str) -> DataFrame:
     return staged_rows(spark, folder, CHANNELS)
 
@@ -359,8 +371,6 @@ def scan_feed_files(spark: SparkSession, folder: str, columns: list[str]) -> Dat
 
 def scanned_video_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write each video feed file as CSV with a shuffled header, then scan the files back."""
-    from tributary.session import fresh_dir
-
     columns = list(VIDEOS.raw_columns)
     shuffled = columns[1::2] + columns[0::2]
     landing = fresh_dir(spark, "video-csv")

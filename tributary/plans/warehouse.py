@@ -151,6 +151,15 @@ class Warehouse:
     def mart(self, name: str, b: Batch | None = None) -> DataFrame:
         return self.spark.read.parquet(self.dim_dir(name, b or self.last()))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Each table as users see it: the raw logs and facts whole, state after the last batch."""
+        return {
+            **{f"bronze.{e.name}": self.bronze(e) for e in ENTITIES},
+            **{f"silver.{e.name}": self.silver(e) for e in ENTITIES},
+            "gold.dim_channels": self.dim_channels(), "gold.dim_videos": self.dim_videos(),
+            "gold.fact_video_stats": self.facts(), **{f"gold.{m}": self.mart(m) for m in MARTS},
+        }
+
     def snapshots(self, layer: str, name: str, schema: str) -> DataFrame:
         """Every per-batch snapshot of a state table, with the batch in ``_as_of``."""
         return self.spark.read.schema(schema + ", _as_of string").parquet(self.path(layer, name))

@@ -396,23 +396,9 @@ def replay_last_batch(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_for(spark, folder)
     last = wh.last()
 
-    def current_tables() -> dict[str, DataFrame]:
-        """Each warehouse table as users see it: the raw logs and facts whole, state after the last batch."""
-        by = {e.name: e for e in ENTITIES}
-        return {
-            "bronze.channels": wh.bronze(by["channels"]), "bronze.videos": wh.bronze(by["videos"]),
-            "bronze.comments": wh.bronze(by["comments"]),
-            "silver.channels": wh.silver(by["channels"]), "silver.videos": wh.silver(by["videos"]),
-            "silver.comments": wh.silver(by["comments"]),
-            "gold.dim_channels": wh.dim_channels(), "gold.dim_videos": wh.dim_videos(),
-            "gold.fact_video_stats": wh.facts(),
-            **{f"gold.{m}": wh.mart(m) for m in ("mart_channel_performance", "mart_category_insights",
-                                                  "mart_kpi_summary")},
-        }
-
     def fingerprints():
         # Row ids are positions assigned while landing; they are lineage, not content.
-        return {name: table_fingerprint(df, ("_row_id",)) for name, df in current_tables().items()}
+        return {name: table_fingerprint(df, ("_row_id",)) for name, df in wh.tables().items()}
 
     before = fingerprints()
     wh.run([last])
@@ -472,6 +458,12 @@ def reject_log_rows(spark: SparkSession, folder: str) -> DataFrame:
                                   "created_at", F.col("_batch_id").alias("batch_id"))
 
 
+def rule_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit rows that the pipeline added for each batch."""
+    return warehouse_for(spark, folder).audit_log().select(
+        F.col("_batch_id").alias("batch_id"), "table_name", "column_name", "rule_type", "status", "failed_records_count")
+
+
 def landed_video_log(spark: SparkSession, folder: str) -> DataFrame:
     """Land every batch of raw video rows, then land the second batch again; the raw log."""
     wh = Warehouse(spark, fresh_dir(spark, "bronze-videos"), folder)
