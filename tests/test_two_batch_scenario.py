@@ -19,6 +19,7 @@ from tributary.plans.entities import VIDEOS
 from tributary.plans.feed_queries import split_feed, staged_videos
 from tributary.plans.integrity import audit
 from tributary.plans.warehouse import Warehouse
+from tributary.streaming.feed_stream import streamed_comment_counts, streamed_reject_monitor
 from tributary.sources.feeds import CHANNEL_COLUMNS, COMMENT_COLUMNS, VIDEO_COLUMNS
 
 B1, B2 = "b1", "b2"
@@ -171,3 +172,22 @@ def test_staging_quarantines_rejected_rows(warehouse, spark, scratch):
     staged = staged_videos(spark, warehouse.feeds_dir)
     assert sorted((r._batch_id, r.video_id, r.views_count) for r in staged.collect()) == [
         (B1, "v1", 10000), (B1, "v2", 1253), (B1, "v3", 0), (B2, "v1", 20000), (B2, "v5", 2700000)]
+
+
+def test_csv_folders_read_back_as_the_rows_text(warehouse, spark):
+    rejected = warehouse.csv_folders("rejected", "videos").select("Id", "_loaded_at", "_batch_id", "_reject_reason")
+    assert {tuple(r) for r in rejected.collect()} == {
+        ("v4", "2020-01-10 00:00:00", B1, "ViewsCount cannot be negative; "),
+        ("v4", "2020-01-10 00:00:00", B1, "Duplicate video ID in batch; "),
+        ("v6", "2020-02-10 00:00:00", B2, "Null Channel ID; LikesCount cannot be negative; Data type casting failure; ")}
+    staged = staged_videos(spark, warehouse.feeds_dir)
+    text = staged.select(*[F.col(c).cast("string") for c in staged.columns])
+    written = warehouse.csv_folders("silver_batch", "videos").select(*staged.columns)
+    assert sorted(map(str, written.collect())) == sorted(map(str, text.collect()))
+
+
+def test_streams_see_each_batch_once(warehouse, spark):
+    rates = {tuple(r) for r in streamed_reject_monitor(spark, warehouse.feeds_dir).collect()}
+    assert rates == {(B1, 5, 2, 0.4), (B2, 3, 1, 1 / 3)}
+    counts = {tuple(r) for r in streamed_comment_counts(spark, warehouse.feeds_dir).collect()}
+    assert counts == {("v1", 3), ("v9", 1), ("v2", 1)}

@@ -5,8 +5,8 @@ Layout below a warehouse root, one directory per batch wherever a batch writes:
 * ``bronze/<entity>/_batch_id=<B>``: the raw log, every value as text, with lineage;
   ``landing_copy/<entity>/_batch_id=<B>``: a CSV copy of each landed batch.
 * ``silver/<entity>/_as_of=<B>``: the current-state table as it stands after batch B;
-  ``silver_batch/<entity>/_batch_id=<B>``: B's accepted rows as CSV;
-  ``rejected/<entity>/_batch_id=<B>``: B's quarantined rows with reasons as CSV.
+  ``silver_batch/<entity>/batch=<B>``: B's accepted rows as CSV;
+  ``rejected/<entity>/batch=<B>``: B's quarantined rows with reasons as CSV.
 * ``metadata/rejected_records``, ``metadata/dq_rules_run``: the shared reject log
   and rule audit, one partition per batch; ``metadata/pipeline_events``: the run
   ledger, appended one event at a time.
@@ -165,15 +165,15 @@ class Warehouse:
         return self.spark.read.schema(schema + ", _as_of string").parquet(self.path(layer, name))
 
     def csv_folders(self, kind: str, entity: str) -> DataFrame:
-        """Every per-batch CSV folder of a kind, read back as text with ``_batch_id``; empty if there is none."""
+        """Every per-batch CSV folder of a kind, read back as text; empty if there is none."""
         e = next(e for e in ENTITIES if e.name == entity)
         if kind == "rejected":
-            names = [*e.raw_columns, "_loaded_at", "_source_file", REASON_COLUMN]
+            names = [*e.raw_columns, "_loaded_at", "_source_file", "_batch_id", REASON_COLUMN]
         else:
-            names = [c for c in self.spark.createDataFrame([], silver_schema(e)).columns if c != "_batch_id"]
-        schema = ", ".join(f"`{c}` string" for c in [*names, "_batch_id"])
+            names = self.spark.createDataFrame([], silver_schema(e)).columns
+        schema = ", ".join(f"`{c}` string" for c in [*names, "batch"])
         reader = self.spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-        return read_or_empty(reader, "csv", self.path(kind, entity), schema)
+        return read_or_empty(reader, "csv", self.path(kind, entity), schema).drop("batch")
 
     def reject_log(self) -> DataFrame:
         schema = REJECT_LOG_SCHEMA + ", _batch_id string, entity string"
@@ -307,11 +307,11 @@ class Warehouse:
         for i, a in enumerate(e.audits):
             n = int(stats[f"_a{i}"])
             audit_rows.append((run_id, a.table_name, a.column_name, a.rule_type, "failed" if n > 0 else "passed", n))
-        csv_folder = self.path("rejected", e.name, f"_batch_id={b.batch_id}")
+        csv_folder = self.path("rejected", e.name, f"batch={b.batch_id}")
         # A corrected batch that has no rejects any more replaces those of its earlier load.
         if n_rejected or folder_exists(self.spark, csv_folder):
             rejected = flagged.where(F.col(REASON_COLUMN) != "")
-            write_csv(rejected.select(*e.raw_columns, "_loaded_at", "_source_file", REASON_COLUMN),
+            write_csv(rejected.select(*e.raw_columns, "_loaded_at", "_source_file", "_batch_id", REASON_COLUMN),
                       csv_folder)
             log_cols = [*e.raw_columns, "_loaded_at", "_source_file", "_batch_id"]
             (rejected.select(
@@ -324,7 +324,7 @@ class Warehouse:
              .parquet(self.path("metadata", "rejected_records", f"_batch_id={b.batch_id}", f"entity={e.name}")))
         valid = flagged.where(F.col(REASON_COLUMN) == "")
         rows = conform(valid, e, F.lit(b.processed_at), F.lit(b.batch_id))
-        write_csv(rows.drop("_batch_id"), self.path("silver_batch", e.name, f"_batch_id={b.batch_id}"))
+        write_csv(rows, self.path("silver_batch", e.name, f"batch={b.batch_id}"))
         before = self.silver(e, prev) if prev else self.spark.createDataFrame([], silver_schema(e))
         seen_before = Observation(f"before_{e.name}_{uuid.uuid4().hex[:8]}")
         seen_after = Observation(f"after_{e.name}_{uuid.uuid4().hex[:8]}")

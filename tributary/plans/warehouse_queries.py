@@ -430,7 +430,7 @@ def exported_gold(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     from tributary.sources.sinks import CSV_READ_OPTIONS
     for name, df in tables.items():
-        write_csv(df, f"{target}/{name}", single_file=name.startswith("mart_"))
+        write_csv(df, f"{target}/{name}", single_file=name == "mart_kpi_summary")
         rows.append((name, spark.read.options(**CSV_READ_OPTIONS).csv(f"{target}/{name}").count()))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 

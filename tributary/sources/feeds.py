@@ -30,13 +30,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a feed table and tag each physical row with a unique ``_row_id``.
+def read_feed(spark: SparkSession, folder: str, table: str, batch_id: str | None = None) -> DataFrame:
+    """Read a feed table, or one batch of it, and tag each physical row with a unique ``_row_id``.
 
     The id is taken directly on the scan, whose splits are deterministic, so
-    every branch of a plan that reads the feed sees the same ids.
+    every branch of a plan that reads the feed sees the same ids. The batch is chosen
+    before that, so the scan skips what other batches hold.
     """
-    return read_table(spark, folder, table).withColumn(ROW_ID, F.monotonically_increasing_id())
+    rows = read_table(spark, folder, table)
+    rows = rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
+    return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,6 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "nullValue": "",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 #: CSV options for reading feed files: every column as text, quoted fields may
@@ -33,7 +32,11 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with a headered CSV folder (a header-only file when empty)."""
+    """Overwrite ``path`` with a headered CSV folder (a header-only file when empty).
+
+    Times are written as their text in SQL, without trailing zeros of a second.
+    """
+    df = df.select(*[F.col(c).cast("string").alias(c) if kind.startswith("timestamp") else F.col(c) for c, kind in df.dtypes])
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 

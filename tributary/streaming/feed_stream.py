@@ -101,7 +101,7 @@ def streamed_comment_counts(spark: SparkSession, folder: str) -> DataFrame:
         return f"{state_root}/state/_as_of={b.batch_id}"
 
     def handle(b: Batch) -> None:
-        raw = read_feed(spark, folder, COMMENTS.feed_table).where(F.col("batch_id") == b.batch_id)
+        raw = read_feed(spark, folder, COMMENTS.feed_table, b.batch_id)
         flagged = flag_rows(raw, COMMENTS, "batch_id", ORDER_IN_BATCH, ROW_ID)
         rows = conform(flagged.where(F.col(REASON_COLUMN) == ""), COMMENTS, F.lit(b.processed_at),
                        F.lit(b.batch_id))
@@ -121,7 +121,7 @@ def streamed_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
     out_root = fresh_dir(spark, "stream-rejects")
 
     def handle(b: Batch) -> None:
-        raw = read_feed(spark, folder, VIDEOS.feed_table).where(F.col("batch_id") == b.batch_id)
+        raw = read_feed(spark, folder, VIDEOS.feed_table, b.batch_id)
         flagged = flag_rows(raw, VIDEOS, "batch_id", ORDER_IN_BATCH, ROW_ID)
         stats = flagged.agg(F.count(F.lit(1)).alias("rows"),
                             F.count_if(F.col(REASON_COLUMN) != "").alias("rejected"))
