@@ -1,5 +1,6 @@
 """Counts against direct counts; clean texts stay, texts unlike any language fail."""
 
+import random
 import re
 
 from tributary.llm import quality_rules
@@ -41,3 +42,14 @@ def test_unlike_any_language(spark):
     docs = [(i, prose * (i % 5 + 3), "en") for i in range(50)] + [(99, "#$ 73%% <> 00|11 " * 40, "en"), (100, "#1 short", "en"), (101, "QXZ VRT KLP " * 60, None)]
     found = quality_rules.judged(spark.createDataFrame(docs, "doc_id int, text string, lang string"))
     assert sorted(r.doc.doc_id for r in found.where("not typical").collect()) == [99, 101]
+
+
+def test_without_common_words(spark):
+    """Made-up texts: sentences pass, lists of rare words fail, and a language without spaces is not judged by words."""
+    rnd = random.Random(4)
+    rare = lambda n: ["".join(rnd.choices("abcdefghinorst", k=7)) for _ in range(n)]
+    sentence = lambda: " ".join(f"{rnd.choice(['the', 'of', 'and', 'to'])} {a} {b}," for a, b in zip(rare(40), rare(40)))
+    docs = [(i, sentence(), "en") for i in range(60)] + [(100 + i, ", ".join(rare(120)), ["en", None][i]) for i in range(2)]
+    docs += [(200 + i, " ".join(rare(120)), "th") for i in range(20)]
+    found = quality_rules.judged(spark.createDataFrame(docs, "doc_id int, text string, lang string"))
+    assert sorted(r.doc.doc_id for r in found.where("not typical").collect()) == [100, 101]

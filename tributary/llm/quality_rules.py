@@ -4,30 +4,35 @@ Two histograms describe a text: its characters by class (lower case, upper case,
 space, common punctuation, anything else), and its words by whether and which common word they
 are. The references are the same histograms summed over all texts of each language. A text
 fails when it is far from every reference in either histogram. Texts under ``MIN_CHARS``
-characters or ``MIN_WORDS`` words are too short to judge that way and pass. All of it is
-DataFrame functions; each text is read once and shrinks to its counts.
+characters or ``MIN_WORDS`` words are too short to judge that way and pass.
+
+The common words of a language are those that make up at least ``COMMON_SHARE`` of all words in
+its texts, without case and punctuation. How far a text without any of them lies from the
+reference depends on how much of the language they cover. The limit is a part of that distance,
+so such a text always fails. Texts of a language whose common words cover less than
+``MIN_COVERED``, as without spaces between words, are judged by their characters alone.
+
+All of it is DataFrame functions: one pass over the texts counts the words of each language,
+another shrinks each text to its counts.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import log2, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.storage import packed, staged
 
-#: Frequent function words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "for", "it", "with",
-    "der", "die", "und", "das", "von", "den", "ist", "mit", "nicht", "ein",
-    "les", "des", "et", "que", "est", "dans", "pour", "qui", "par", "une",
-    "el", "los", "las", "del", "por", "con", "para", "se", "un", "la",
-)
 #: What each class removes from a text to leave its own characters; the rest is the last class.
 CHARACTER_CLASSES = (r"\P{Ll}+", r"\P{Lu}+", r"\P{Nd}+", r"[^\s]+", r"""[^.,;:!?'"()-]+""")
 MIN_CHARS, MIN_WORDS = 100, 30
-MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.28, 0.6
+COMMON_SHARE, MIN_COVERED = 0.005, 0.1
+MAX_CHARACTER_DISTANCE = 0.28
+#: As a part of the distance of a text without common words.
+MAX_WORD_DISTANCE = 0.9
 WINDOW = 5
 
 
@@ -36,6 +41,23 @@ def split_words(text: Column) -> Column:
     return F.coalesce(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), F.array().cast("array<string>"))
 
 
+def bare_words(text: Column) -> Column:
+    """Runs of letters and digits, in lower case; none for null."""
+    return F.coalesce(F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != ""), F.array().cast("array<string>"))
+
+
+def common_words(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[str, dict[str, float]]:
+    """For each language its common words, each with its share of all words."""
+    words = docs.select(docs[f"`{language}`"].alias("language"), F.explode(bare_words(docs[f"`{text}`"])).alias("word"))
+    counts = staged(words.where("language is not null").groupBy("language", "word").agg(F.count("*").alias("n")), "language-words")
+    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
+    common = counts.join(totals, "language").where(F.col("n") >= COMMON_SHARE * F.col("total"))
+    found: dict[str, dict[str, float]] = {r.language: {} for r in totals.collect()}
+    for r in common.orderBy("language", "word").collect():
+        found[r.language][r.word] = r.n / r.total
+    return found
+
+
 def word_windows(words: Column) -> Column:
     """Hash and place of each run of five words.
 
@@ -62,16 +84,18 @@ def covered(places: Column) -> Column:
     return F.coalesce(F.aggregate(places, start, step, lambda s: s["n"]), F.lit(0).cast("long"))
 
 
-def measured(docs: DataFrame, text: str = "text", language: str = "lang", keep: list[str] | None = None) -> DataFrame:
-    """The counts of each text: what the rules look at, and its two histograms."""
+def measured(docs: DataFrame, listed: list[str], text: str = "text", language: str = "lang", keep: list[str] | None = None) -> DataFrame:
+    """The counts of each text: what the rules look at, its characters by class, and the ``listed`` words."""
     value = docs[f"`{text}`"]
     rows = packed(docs, keep, language=docs[f"`{language}`"], text=value, words=split_words(value))
     rows = rows.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
     rows = rows.withColumn("windows", F.sort_array(word_windows(F.col("words"))))
     rows = rows.withColumn("places", repeated_places(F.col("windows")))
-    rows = rows.withColumn("common", F.filter(F.transform("words", lambda w: F.lower(w)), lambda w: w.isin(*COMMON_WORDS)))
+    rows = rows.withColumn("bare", bare_words(F.col("text")))
+    rows = rows.withColumn("common", F.filter("bare", lambda w: w.isin(*listed)))
     classes = [F.length(F.regexp_replace("text", pattern, "")) for pattern in CHARACTER_CLASSES]
-    counts = [F.size("common") - F.size(F.array_remove("common", word)) for word in COMMON_WORDS]
+    each = F.array(*map(F.lit, listed)).cast("array<string>")
+    counts = F.transform(each, lambda word: (F.size("common") - F.size(F.array_remove("common", word))).cast("long"))
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("long")
     return rows.select(
         "doc", "language", F.size("words").cast("long").alias("n_words"),
@@ -80,7 +104,8 @@ def measured(docs: DataFrame, text: str = "text", language: str = "lang", keep:
         zero(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         covered(F.col("places")).alias("n_repeat_words"),
         zero(F.length("text")).alias("n_chars"),
-        F.array(*[zero(c) for c in classes]).alias("characters"), F.array(*[zero(c) for c in counts]).alias("common"),
+        F.array(*[zero(c) for c in classes]).alias("characters"),
+        F.size("bare").cast("long").alias("n_bare"), counts.alias("common"),
     )
 
 
@@ -89,13 +114,12 @@ def with_rest(counts: Column, total: Column) -> Column:
     return F.concat(counts, F.array(total - F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)))
 
 
-def references(counts: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Histograms over all texts of each language, as shares: one pair for each language."""
+def references(counts: DataFrame) -> list[list[float]]:
+    """Characters by class over all texts of each language, as shares."""
     sums = [F.sum(F.col("characters")[i]).alias(f"c{i}") for i in range(len(CHARACTER_CLASSES))]
-    sums += [F.sum(F.col("common")[i]).alias(f"w{i}") for i in range(len(COMMON_WORDS))]
     rows = counts.where("language is not null").groupBy("language").agg(F.sum("n_chars").alias("n_chars"), F.sum("n_words").alias("n_words"), *sums).collect()
     shares = lambda values, total: [*[v / total for v in values], 1 - sum(values) / total]
-    return [(shares([r[f"c{i}"] for i in range(len(CHARACTER_CLASSES))], r.n_chars), shares([r[f"w{i}"] for i in range(len(COMMON_WORDS))], r.n_words)) for r in rows if r.n_words]
+    return [shares([r[f"c{i}"] for i in range(len(CHARACTER_CLASSES))], r.n_chars) for r in rows if r.n_words]
 
 
 def distance(counts: Column, total: Column, reference: list[float]) -> Column:
@@ -111,18 +135,42 @@ def distance(counts: Column, total: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
+def bare_distance(covered_share: float) -> float:
+    """Distance of a text without common words from a language of which they cover this share."""
+    rest = 1 - covered_share
+    middle = (1 + rest) / 2
+    return sqrt((covered_share - log2(middle) + (rest * log2(rest / middle) if rest > 0 else 0)) / 2)
+
+
+def nearest_words(common: dict[str, dict[str, float]], listed: list[str]) -> Column:
+    """Distance from the language whose common words fit best: (part, distance), null without any language.
+
+    ``part`` is the distance as a part of that of a text without common words.
+    """
+    total, place, found = F.greatest("n_bare", F.lit(1)), {word: i for i, word in enumerate(listed)}, []
+    for shares in common.values():
+        covered_share = min(sum(shares.values()), 1.0)
+        own = F.transform(F.array(*[F.lit(place[word]) for word in shares]), lambda i: F.get("common", i))
+        far = distance(with_rest(own, total), total, [*shares.values(), 1 - covered_share])
+        found.append(F.struct((far / bare_distance(covered_share)).alias("part"), far.alias("distance")))
+    return F.array_min(F.array(*found)) if found else F.lit(None).cast("struct<part:double,distance:double>")
+
+
 def judged(docs: DataFrame, text: str = "text", language: str = "lang", keep: list[str] | None = None) -> DataFrame:
     """Every text with its counts, its least distances from any language, and ``typical``.
 
     Null texts have no words. Texts too short to judge, and all texts when no language is
     known, are typical and have null distances.
     """
-    counts = staged(measured(docs, text, language, keep), "text-counts")
+    languages = common_words(docs, text, language)
+    common = {name: shares for name, shares in languages.items() if sum(shares.values()) >= MIN_COVERED}
+    listed = sorted({word for shares in common.values() for word in shares})
+    counts = staged(measured(docs, listed, text, language, keep), "text-counts")
     known = references(counts)
     long = (F.col("n_chars") >= MIN_CHARS) & (F.col("n_words") >= MIN_WORDS)
     nearest = lambda parts: reduce(lambda a, b: F.least(a, b), parts) if parts else F.lit(None).cast("double")
-    characters = nearest([distance(with_rest(F.col("characters"), F.col("n_chars")), F.col("n_chars"), c) for c, _ in known])
-    words = nearest([distance(with_rest(F.col("common"), F.col("n_words")), F.col("n_words"), w) for _, w in known])
-    found = counts.withColumn("character_distance", F.when(long, characters)).withColumn("word_distance", F.when(long, words))
-    far = (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
-    return found.withColumn("typical", ~F.coalesce(far, F.lit(False)))
+    characters = nearest([distance(with_rest(F.col("characters"), F.col("n_chars")), F.col("n_chars"), c) for c in known])
+    by_words = long & ~F.coalesce(F.col("language").isin([name for name in languages if name not in common]), F.lit(False))
+    found = counts.withColumn("character_distance", F.when(long, characters)).withColumn("words", F.when(by_words, nearest_words(common, listed)))
+    far = (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("words.part") > MAX_WORD_DISTANCE)
+    return found.withColumn("word_distance", F.col("words.distance")).withColumn("typical", ~F.coalesce(far, F.lit(False))).drop("words")
