@@ -40,6 +40,17 @@ def test_shared_passages(spark):
         assert [x for x in text.split("\n") if x not in shared] == [x for x in found[i].split("\n") if x not in shared]
 
 
+def test_lines_first_seen_elsewhere(spark):
+    """A repeated passage goes although each of its lines, or its long line, has an earlier holder."""
+    rnd = random.Random(8)
+    a, b, c, d = words(rnd, 12), words(rnd, 12), words(rnd, 25), words(rnd, 3)
+    own = [words(rnd, 9) for _ in range(8)]
+    texts = [[a, own[0]], [own[1], b], [own[2], a, b], [a, b, own[3]], [c, own[4]], [d, own[5]], [own[6], c, d], [c, d, own[7]]]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.text.split("\n") for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert found == {**dict(enumerate(texts)), 3: [own[3]], 6: [own[6], d], 7: [own[7]]}
+
+
 def test_odd_rows(odd_docs):
     found = line_dedup.deduplicated_lines(odd_docs, min_words=5)
     assert found.count() == odd_docs.count()

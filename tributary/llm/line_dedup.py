@@ -2,7 +2,9 @@
 
 Documents with a common line are found through line hashes: the first document that holds a
 line is paired with every later holder, so a line in n documents gives n - 1 pairs and even
-the most frequent line needs no limit. Each pair is aligned with patience diff: lines that
+the most frequent line needs no limit. Runs of adjacent lines that just reach ``min_words``
+words are paired in the same way, as a passage may be repeated although each of its lines
+alone was first seen elsewhere. Each pair is aligned with patience diff: lines that
 are unique in both documents and come in the same order tie the two together, and the
 stretches between them are aligned the same way. Common blocks of at least ``min_words``
 words are deleted from the later document. The first holder of a line never loses it, so
@@ -121,9 +123,37 @@ def lines_of(text: Column) -> Column:
     return run(text)
 
 
+def runs_of(hashes: Column, words: Column, min_words: int) -> Column:
+    """Hashes of the shortest runs of two or more lines that reach ``min_words``, from each line on and up to each line.
+
+    Every line of a common block of that size lies in a run within the block.
+    """
+
+    @arrow_udf("array<bigint>")
+    def run(hashes: pa.Array, words: pa.Array) -> pa.Array:
+        sizes = np.diff(hashes.offsets.to_numpy())
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        line, n = hashes.flatten().to_numpy().view(np.uint64), bounds[-1]
+        holder, at = np.repeat(np.arange(len(sizes)), sizes), np.arange(n)
+        total = np.concatenate([[0], np.cumsum(words.flatten().to_numpy().astype(np.int64))])
+        up, down = powers(n)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(line * up[:n])])
+        first = np.concatenate([at, np.searchsorted(total, total[1:] - min_words, side="right") - 1])
+        end = np.concatenate([np.searchsorted(total, total[:-1] + min_words), at + 1])
+        holder = np.concatenate([holder, holder])
+        found = np.flatnonzero((first >= bounds[holder]) & (end <= bounds[holder + 1]) & (end - first > 1))
+        found = found[np.argsort(holder[found], kind="stable")]
+        first, end = first[found], end[found]
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(holder[found], minlength=len(sizes)))])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(mixed((sums[end] - sums[first]) * down[first]).view(np.int64)))
+
+    return run(hashes, words)
+
+
 def lines_to_cut(lines: DataFrame, min_words: int) -> DataFrame:
     """For documents (row_id, place, lines), the lines to delete: (row_id, cut)."""
-    each = lines.select("place", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    runs = runs_of(F.col("lines.hash"), F.col("lines.words"), min_words)
+    each = lines.select("place", F.explode(F.array_distinct(F.concat("lines.hash", runs))).alias("hash"))
     first = each.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
     pairs = each.join(first, "hash").where("place > first").select("place", "first").distinct()
     earlier = lines.select(F.col("place").alias("first"), F.col("lines.hash").alias("a"))
