@@ -31,6 +31,12 @@ def test_pages(spark, data_root):
     assert found == {r.page_id: expected(r.url) for r in pages}
 
 
+def test_blocked_sites(spark, data_root):
+    """Unwanted sites are blocked where no rule decides."""
+    found = url_report(spark, f"{data_root}/sf0.01").where("host like '%casino-win.example.org' and rule is null").collect()
+    assert found and {r.verdict for r in found} == {"block"}
+
+
 def test_odd_urls(spark, scratch):
     urls = [None, "", "no scheme", "HTTP://WWW.Example.COM/en/x?a=/b", "http://example.com", "http://example.com?x://y/", "http://xexample.com/en/",
             "://example.com/en//a", "http://a.example.com/EN/", "http://net/es/", "http://b.net/es", "http://é.net/fr/ü#z", "http://com/", "a\nb://x.com/en/\n?", "http://..com//"]

@@ -72,7 +72,7 @@ def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
 
 #: Entries and verdicts that always decide, and sites that are blocked where none of these fits.
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
-BLOCKED_SITES = ("spam-farm.example.org/", "cheap-pills.example.org/", "spam-farm.example.net/", "cheap-pills.example.net/")
+BLOCKED_SITES = tuple(f"{name}.example.{top}/" for name in ("spam-farm", "cheap-pills", "casino-win", "free-bets") for top in ("com", "net", "org"))
 
 
 def url_report(spark: SparkSession, folder: str) -> DataFrame:
