@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import class_lm, decontaminate, language_id, line_dedup, mixing, quality_rules, secret_scan, simhash, toxicity, url_filter
+from tributary.llm import class_lm, decontaminate, filter_audit, language_id, line_dedup, mixing, quality_rules, secret_scan, simhash, toxicity, url_filter
 from tributary.llm.folds import in_fold
 from tributary.session import fresh_dir
 
@@ -117,3 +117,15 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs.where(~held_out), table(spark, folder, "labels"))
     found = toxicity.scored(docs, model, keep=["doc_id"])
     return found.select("doc.doc_id", in_fold(F.col("doc.doc_id"), 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+#: When a document fails: too short, repetitive, in capitals, or with symbols of markup. E is for copies.
+FILTERS = {"A": "words < 200", "B": "100 * distinct_words < 50 * words", "C": "100 * capitals > 3 * chars", "D": "symbols > 0"}
+
+
+def filter_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes, in every order of them, for each language."""
+    filters = {name: F.expr(fails) for name, fails in FILTERS.items()}
+    found = filter_audit.failed_combinations(table(spark, folder, "documents"), filters, copies="E", symbols="#$%&*|",
+                                             outcomes=table(spark, folder, "labels"), marks=["quality", "toxic"])
+    return filter_audit.interactions(found, "ABCDE", ["quality", "toxic"]).withColumnRenamed("quality_lost", "good_lost")
