@@ -1,12 +1,11 @@
 """Row numbers that outlive caches, exact cuts, and folders that may be missing."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tributary.functions import normalize_metric, strip_unicode
-from tributary.operators.keys import assign_dense_keys
+from tributary.operators.keys import assign_dense_keys, batch_keys
 from tributary.operators.select import ordered_split
-from tributary.sources.sinks import folder_exists, read_or_empty
+from tributary.sources import files
 
 
 def test_numbers_do_not_depend_on_caches(spark):
@@ -35,13 +34,17 @@ def test_strip_takes_every_kind_of_white_space(spark):
     assert row[0] == "a b ​"
 
 
-def test_missing_folder_is_empty_but_broken_files_fail(spark, scratch):
-    schema = "a int, _batch_id string"
-    assert read_or_empty(spark.read.schema(schema), "parquet", f"{scratch}/none", schema).count() == 0
-    assert not folder_exists(spark, f"{scratch}/none")
-    spark.createDataFrame([(1,)], "a int").write.parquet(f"{scratch}/log/_batch_id=001")
-    found = read_or_empty(spark.read.schema(schema), "parquet", f"{scratch}/log", schema)
-    assert [tuple(r) for r in found.collect()] == [(1, "001")]
-    assert folder_exists(spark, f"{scratch}/log")
-    with pytest.raises(Exception, match="no_such_format"):
-        read_or_empty(spark.read, "no_such_format", f"{scratch}/log", schema)
+def test_new_rows_of_a_batch_get_keys_of_their_own(spark):
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5003).cast("string").alias("k"))
+    first = {r.k: r.n for r in batch_keys(rows.repartition(7), "k", 3, "n").collect()}
+    assert len(set(first.values())) == 5000 and min(first.values()) > 0
+    assert first == {r.k: r.n for r in batch_keys(rows.coalesce(1), "k", 3, "n").collect()}
+    assert min(r.n for r in batch_keys(rows.limit(5), "k", 4, "n").collect()) > max(first.values())
+
+
+def test_files_are_seen_where_spark_reads_them(spark, scratch):
+    assert not files.exists(spark, f"{scratch}/none") and files.names_in(spark, f"{scratch}/none") == []
+    spark.range(1).write.parquet(f"{scratch}/table")
+    assert files.is_written(spark, f"{scratch}/table") and not files.is_written(spark, scratch)
+    files.create_empty(spark, f"{scratch}/marks/1")
+    assert files.names_in(spark, f"{scratch}/marks") == ["1"]

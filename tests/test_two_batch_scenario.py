@@ -144,7 +144,7 @@ def test_replaying_the_last_batch_changes_nothing(warehouse):
 
 def test_category_mix_adds_up(warehouse):
     latest = gold.latest_snapshots(warehouse.facts())
-    videos_now = gold.current_videos(warehouse.dim_videos(), warehouse.silver(VIDEOS))
+    videos_now = warehouse.current_videos()
     assert {tuple(r) for r in category_mix(latest, videos_now).collect()} == {
         ("c1", "Music", 2720000, 1.0), ("c2", "UNKNOWN", 1253, 1.0), ("UNKNOWN", "Music", 0, None)}
 
@@ -163,13 +163,13 @@ def test_integrity_audit_counts_each_fault(warehouse):
 
 
 def test_staging_quarantines_rejected_rows(warehouse, spark, scratch):
-    judged = split_feed(spark, warehouse.feeds_dir, VIDEOS, f"{scratch}/judged")
+    judged = split_feed(spark, warehouse.feeds.folder, VIDEOS, f"{scratch}/judged")
     rejected = judged.where("verdict = 'rejected'").select("source_file", "file_row", "Id", "_reject_reason")
     assert {tuple(r) for r in rejected.collect()} == {
         ("b1/video_feed.csv", 4, "v4", "ViewsCount cannot be negative; "),
         ("b1/video_feed.csv", 5, "v4", "Duplicate video ID in batch; "),
         ("b2/video_feed.csv", 3, "v6", "Null Channel ID; LikesCount cannot be negative; Data type casting failure; ")}
-    staged = staged_videos(spark, warehouse.feeds_dir)
+    staged = staged_videos(spark, warehouse.feeds.folder)
     assert sorted((r._batch_id, r.video_id, r.views_count) for r in staged.collect()) == [
         (B1, "v1", 10000), (B1, "v2", 1253), (B1, "v3", 0), (B2, "v1", 20000), (B2, "v5", 2700000)]
 
@@ -180,14 +180,14 @@ def test_csv_folders_read_back_as_the_rows_text(warehouse, spark):
         ("v4", "2020-01-10 00:00:00", B1, "ViewsCount cannot be negative; "),
         ("v4", "2020-01-10 00:00:00", B1, "Duplicate video ID in batch; "),
         ("v6", "2020-02-10 00:00:00", B2, "Null Channel ID; LikesCount cannot be negative; Data type casting failure; ")}
-    staged = staged_videos(spark, warehouse.feeds_dir)
+    staged = staged_videos(spark, warehouse.feeds.folder)
     text = staged.select(*[F.col(c).cast("string") for c in staged.columns])
     written = warehouse.csv_folders("silver_batch", "videos").select(*staged.columns)
     assert sorted(map(str, written.collect())) == sorted(map(str, text.collect()))
 
 
 def test_streams_see_each_batch_once(warehouse, spark):
-    rates = {tuple(r) for r in streamed_reject_monitor(spark, warehouse.feeds_dir).collect()}
+    rates = {tuple(r) for r in streamed_reject_monitor(spark, warehouse.feeds.folder).collect()}
     assert rates == {(B1, 5, 2, 0.4), (B2, 3, 1, 1 / 3)}
-    counts = {tuple(r) for r in streamed_comment_counts(spark, warehouse.feeds_dir).collect()}
+    counts = {tuple(r) for r in streamed_comment_counts(spark, warehouse.feeds.folder).collect()}
     assert counts == {("v1", 3), ("v9", 1), ("v2", 1)}

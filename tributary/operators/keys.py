@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tributary.session import fresh_dir
 
+KEY_BUCKETS, BATCH_SHIFT = 1024, 40  # room for a billion new rows in a batch and eight million batches
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -39,7 +40,14 @@ def assign_dense_keys(df: DataFrame, order_cols: Sequence[str], start_after: int
     return numbered.withColumn(name, key).drop("_pid", "_mid", "_before")
 
 
-def max_key(df: DataFrame, name: str) -> int:
-    """The largest key so far, or 0 for an empty table (unknown members use -1)."""
-    row = df.agg(F.max(F.col(name)).alias("m")).collect()[0]
-    return max(int(row["m"] or 0), 0)
+def batch_keys(df: DataFrame, key: str, batch_no: int, name: str) -> DataFrame:
+    """Give the new rows of a batch surrogate keys that no other batch gives.
+
+    A key holds the batch's number, the row's place in its bucket (of ``KEY_BUCKETS``, chosen by the hash
+    of ``key``, which must be unique) and the bucket. So keys are positive, grow from batch to
+    batch and come out the same when a batch is loaded again, and no earlier key has to be looked up.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)).cast("bigint")
+    number = F.lit(batch_no).cast("bigint") * (1 << BATCH_SHIFT) + place * KEY_BUCKETS + F.col("_bucket")
+    return df.withColumn("_bucket", bucket).withColumn(name, number).drop("_bucket")

@@ -1,8 +1,8 @@
-"""Merges that maintain current-state tables and dimensions.
+"""Merges on reading: each batch appends its own rows, and readers work out what they add up to.
 
-No table format with MERGE is assumed: each merge is a set-based rewrite
-(anti-join plus union) whose result is written to a new location, so a run that
-fails or repeats never corrupts the previous state.
+No batch rewrites what earlier ones wrote. A current-state table is the latest row of each key
+over all batches. A Type 2 dimension is a log of opened versions: a version ends where the next
+one of its key begins.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.joins import null_safe_differs
-from tributary.operators.keys import assign_dense_keys
+from tributary.operators.select import latest_per_key
 
 #: Validity bounds of a version that was never closed, and of first versions.
 VALID_FROM_START = datetime(1900, 1, 1, 0, 0, 0)
@@ -22,6 +22,15 @@ VALID_TO_END = datetime(9999, 12, 31, 23, 59, 59)
 
 UNKNOWN_ID = "UNKNOWN"
 
+#: The log of opened channel versions, and the log of new videos.
+VERSION_SCHEMA = ("channel_sk bigint, channel_id string, name string, keywords string, tags string, "
+                  "effective_start timestamp_ntz, version int, _created_at timestamp_ntz")
+VIDEO_KEY_SCHEMA = "video_sk bigint, video_id string, _created_at timestamp_ntz"
+
+CHANNEL_DIM_COLUMNS = ("channel_sk", "channel_id", "name", "keywords", "tags", "effective_start", "effective_end", "is_current",
+                       "version", "_created_at", "_updated_at")
+VIDEO_ATTRIBUTES = ("title", "description", "category_id", "is_live_content", "channel_id")
+
 
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Insert new keys and overwrite every column of existing ones (NULLs included).
@@ -33,108 +42,65 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(source.select(*target.columns))
 
 
-def replace_partition(table: DataFrame, rows: DataFrame, column: str, value: str) -> DataFrame:
-    """Drop the rows whose ``column`` equals ``value`` and add ``rows`` in their place."""
-    return table.where(~F.col(column).eqNullSafe(F.lit(value))).unionByName(rows.select(*table.columns))
-
+def current_rows(log: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The state that a log of upserts adds up to: each key's row with the greatest ``order``.
 
-CHANNEL_DIM_SCHEMA = ("channel_sk bigint, channel_id string, name string, keywords string, tags string, "
-                      "effective_start timestamp_ntz, effective_end timestamp_ntz, is_current boolean, "
-                      "version int, _created_at timestamp_ntz, _updated_at timestamp_ntz")
-
-VIDEO_DIM_SCHEMA = ("video_sk bigint, video_id string, title string, description string, category_id string, "
-                    "is_live_content boolean, channel_id string, _created_at timestamp_ntz, _updated_at timestamp_ntz")
+    Equals applying ``upsert`` batch by batch. Select only the columns that are needed
+    beforehand: all others stay out of the shuffle.
+    """
+    return latest_per_key(log, [key], F.struct(*order))
 
 
-def unknown_channel(spark, stamped_at: datetime) -> DataFrame:
-    """The unknown channel member: key -1, version 1, valid forever."""
+def unknown_channel(spark: SparkSession, stamped_at: datetime) -> DataFrame:
+    """The unknown channel's first version: key -1, valid from the start."""
     return spark.createDataFrame(
-        [(-1, UNKNOWN_ID, "Unknown Channel", UNKNOWN_ID, UNKNOWN_ID, VALID_FROM_START, VALID_TO_END,
-          True, 1, stamped_at, stamped_at)], CHANNEL_DIM_SCHEMA)
+        [(-1, UNKNOWN_ID, "Unknown Channel", UNKNOWN_ID, UNKNOWN_ID, VALID_FROM_START, 1, stamped_at)], VERSION_SCHEMA)
 
 
-def unknown_video(spark, stamped_at: datetime) -> DataFrame:
+def unknown_video(spark: SparkSession, stamped_at: datetime) -> DataFrame:
     """The unknown video member: key -1, not live."""
     return spark.createDataFrame(
-        [(-1, UNKNOWN_ID, "Unknown Video", UNKNOWN_ID, UNKNOWN_ID, False, UNKNOWN_ID, stamped_at, stamped_at)],
-        VIDEO_DIM_SCHEMA)
+        [(-1, UNKNOWN_ID, stamped_at, "Unknown Video", UNKNOWN_ID, UNKNOWN_ID, False, UNKNOWN_ID)],
+        VIDEO_KEY_SCHEMA + ", title string, description string, category_id string, is_live_content boolean, channel_id string")
 
 
-def add_unknown_member(dim: DataFrame, member: DataFrame, key: str) -> DataFrame:
-    """Idempotently add the unknown member (only when its key is absent)."""
-    return dim.unionByName(member.join(dim.select(key), key, "left_anti"))
+def opened_versions(versions: DataFrame, batch: DataFrame, at: datetime, key: str = "channel_id",
+                    tracked: Sequence[str] = ("name", "keywords", "tags")) -> DataFrame:
+    """Versions that a batch opens at time ``at``, without surrogate keys.
 
-
-def scd2_changes(dim: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str],
-                 sk: str = "channel_sk") -> DataFrame:
-    """Batch rows whose tracked attributes differ (NULL equals NULL) from the current version.
-
-    Returns the batch columns plus ``old_version`` and the old surrogate key.
+    An unseen key opens version 1, valid from the start. A key whose tracked attributes differ
+    (NULL equals NULL) from its last version opens the next one, valid from ``at``. All others open none.
+    ``batch`` must hold one row per key, and ``at`` must be later than any earlier version's start.
     """
-    current = dim.where(F.col("is_current")).select(
-        key, F.col("version").alias("old_version"), F.col(sk).alias("old_sk"),
-        *[F.col(c).alias("_old_" + c) for c in tracked])
-    joined = batch.join(current, key, "inner")
-    return joined.where(null_safe_differs(tracked)).drop(*["_old_" + c for c in tracked])
+    rows = batch.select(key, *tracked)
+    last = latest_per_key(versions.join(rows.select(key), key, "left_semi").select(key, "version", *tracked), [key], F.col("version"))
+    known = last.select(key, F.col("version").alias("_old_version"), *[F.col(c).alias("_old_" + c) for c in tracked])
+    seen = F.col("_old_version").isNotNull()
+    ts, start = F.lit(at).cast("timestamp_ntz"), F.lit(VALID_FROM_START).cast("timestamp_ntz")
+    changed = rows.join(known, key, "left").where(~seen | null_safe_differs(tracked))
+    return changed.select(key, *tracked, F.when(seen, ts).otherwise(start).alias("effective_start"),
+                          (F.coalesce("_old_version", F.lit(0)) + 1).cast("int").alias("version"), ts.alias("_created_at"))
 
 
-def scd2_new_members(dim: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Batch rows whose key has no version at all."""
-    return batch.join(dim.select(key).distinct(), key, "left_anti")
+def with_validity(versions: DataFrame, key: str = "channel_id") -> DataFrame:
+    """A log of opened versions as a Type 2 dimension.
 
+    A version is valid until the next one of its key opens; only the last is current. Closing one updates it.
+    """
+    closed = F.lead("effective_start").over(Window.partitionBy(key).orderBy("version"))
+    return versions.withColumn("_closed", closed).select(
+        *[c for c in versions.columns if not c.startswith("_")], F.coalesce("_closed", F.lit(VALID_TO_END).cast("timestamp_ntz")).alias("effective_end"),
+        F.col("_closed").isNull().alias("is_current"), "_created_at", F.coalesce("_closed", "_created_at").alias("_updated_at"))
 
-def scd2_merge(dim: DataFrame, batch: DataFrame, at: datetime, key_after: int, key: str = "channel_id",
-               tracked: Sequence[str] = ("name", "keywords", "tags"), sk: str = "channel_sk") -> DataFrame:
-    """Apply one batch to a Type 2 dimension at time ``at``.
 
-    A changed key closes its current version (end ``at``, not current,
-    ``_updated_at`` bumped) and opens version + 1 from ``at``; an unseen key opens
-    version 1 over the whole validity range. Other rows are untouched. New
-    versions get keys after ``key_after`` in (key, version) order. ``batch`` must
-    hold one row per key, and ``at`` must be later than every open version's start.
-    """
-    ts = F.lit(at).cast("timestamp_ntz")
-    b = batch.select(key, *tracked)
-    changes = scd2_changes(dim, b, key, tracked)
-    changed_keys = changes.select(key, F.lit(True).alias("_changed"))
-    marked = dim.join(changed_keys, key, "left")
-    closing = F.coalesce(F.col("_changed"), F.lit(False)) & F.col("is_current")
-    kept = marked.select(
-        sk, key, *tracked, "effective_start",
-        F.when(closing, ts).otherwise(F.col("effective_end")).alias("effective_end"),
-        F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
-        "version", "_created_at",
-        F.when(closing, ts).otherwise(F.col("_updated_at")).alias("_updated_at"))
-    reopened = changes.select(key, *tracked, ts.alias("effective_start"),
-                              (F.col("old_version") + 1).cast("int").alias("version"))
-    fresh = scd2_new_members(dim, b, key).select(
-        key, *tracked, F.lit(VALID_FROM_START).cast("timestamp_ntz").alias("effective_start"),
-        F.lit(1).alias("version"))
-    opened = reopened.unionByName(fresh)
-    opened = assign_dense_keys(opened, [key, "version"], key_after, sk)
-    opened = opened.select(
-        sk, key, *tracked, "effective_start", F.lit(VALID_TO_END).cast("timestamp_ntz").alias("effective_end"),
-        F.lit(True).alias("is_current"), "version", ts.alias("_created_at"), ts.alias("_updated_at"))
-    return kept.unionByName(opened)
-
-
-def scd1_merge(dim: DataFrame, batch: DataFrame, at: datetime, key_after: int, key: str = "video_id",
-               attrs: Sequence[str] = ("title", "description", "category_id", "is_live_content", "channel_id"),
-               sk: str = "video_sk") -> DataFrame:
-    """Apply one batch to a Type 1 dimension at time ``at``.
-
-    Existing keys get their attributes overwritten (NULLs included), keep their
-    surrogate key and ``_created_at``, and have ``_updated_at`` bumped even when
-    nothing changed. New keys get keys after ``key_after`` in key order.
+def video_members(keys: DataFrame, unknown: DataFrame, latest: DataFrame) -> DataFrame:
+    """The Type 1 video dimension: stable keys with the attributes of each video's latest row.
+
+    The unknown member keeps its own attributes unless a real video bears its id.
     """
-    ts = F.lit(at).cast("timestamp_ntz")
-    b = batch.select(key, *[F.col(a).alias("_new_" + a) for a in attrs], F.lit(True).alias("_seen"))
-    matched = dim.join(b, key, "left")
-    seen = F.coalesce(F.col("_seen"), F.lit(False))
-    kept = matched.select(
-        sk, key, *[F.when(seen, F.col("_new_" + a)).otherwise(F.col(a)).alias(a) for a in attrs],
-        "_created_at", F.when(seen, ts).otherwise(F.col("_updated_at")).alias("_updated_at"))
-    fresh = batch.select(key, *attrs).join(dim.select(key), key, "left_anti")
-    fresh = assign_dense_keys(fresh, [key], key_after, sk)
-    fresh = fresh.select(sk, key, *attrs, ts.alias("_created_at"), ts.alias("_updated_at"))
-    return kept.select(*dim.columns).unionByName(fresh.select(*dim.columns))
+    members = keys.select("video_sk", "video_id", "_created_at").withColumns({"_default_" + a: F.lit(None).cast(unknown.schema[a].dataType) for a in VIDEO_ATTRIBUTES})
+    members = members.unionByName(unknown.select("video_sk", "video_id", "_created_at", *[F.col(a).alias("_default_" + a) for a in VIDEO_ATTRIBUTES]))
+    seen = F.col("_cleansed_at").isNotNull()
+    found = members.join(latest.select("video_id", "_cleansed_at", *VIDEO_ATTRIBUTES), "video_id", "left")
+    return found.select("video_sk", "video_id", *[F.when(seen, F.col(a)).otherwise(F.col("_default_" + a)).alias(a) for a in VIDEO_ATTRIBUTES],
+                        "_created_at", F.coalesce("_cleansed_at", "_created_at").alias("_updated_at"))

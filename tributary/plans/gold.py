@@ -17,7 +17,7 @@ from tributary.functions.money import (
     virtual_revenue,
 )
 from tributary.operators.joins import attach_child_counts, child_counts, point_in_time_lookup
-from tributary.operators.keys import assign_dense_keys
+from tributary.operators.keys import batch_keys
 from tributary.operators.merge import UNKNOWN_ID
 from tributary.operators.select import latest_per_key, null_last_desc_order, top_per_group
 
@@ -29,7 +29,18 @@ FACT_SCHEMA = ("fact_key bigint, video_sk bigint, channel_sk bigint, video_id st
                "bound_channel_id string, "
                "channel_version int, views_count bigint, likes_count bigint, dislikes_count bigint, "
                "comments_count bigint, engagement_rate decimal(10,4), virtual_revenue decimal(15,2), "
-               "grab_date timestamp_ntz, _batch_id string")
+               "grab_date timestamp_ntz")
+
+MART_SCHEMAS = {
+    "mart_channel_performance": "channel_id string, channel_name string, total_videos int, total_views bigint, total_likes bigint, "
+                                "total_dislikes bigint, total_comments bigint, estimated_revenue decimal(15,2), "
+                                "average_engagement_rate decimal(10,4), updated_at timestamp_ntz",
+    "mart_category_insights": "category_id string, total_videos int, total_views bigint, total_likes bigint, average_length decimal(12,2), "
+                              "top_video_title string, updated_at timestamp_ntz",
+    "mart_kpi_summary": "kpi_id int, total_channels bigint, total_videos bigint, total_views bigint, total_likes bigint, "
+                        "total_comments bigint, total_virtual_revenue decimal(15,2), overall_engagement_rate decimal(10,4), "
+                        "updated_at timestamp_ntz",
+}
 
 
 def comment_counts(comment_state: DataFrame) -> DataFrame:
@@ -38,7 +49,7 @@ def comment_counts(comment_state: DataFrame) -> DataFrame:
 
 
 def fact_rows(batch_videos: DataFrame, dim_videos: DataFrame, dim_channels: DataFrame,
-              comment_state: DataFrame, batch_id: str, key_after: int,
+              comment_state: DataFrame, batch_id: str, batch_no: int,
               revenue_rate: Decimal = DEFAULT_REVENUE_PER_VIEW) -> DataFrame:
     """One snapshot fact per accepted video of a batch.
 
@@ -66,8 +77,7 @@ def fact_rows(batch_videos: DataFrame, dim_videos: DataFrame, dim_channels: Data
                         F.col("views_count")).alias("engagement_rate"),
         virtual_revenue(F.col("views_count"), revenue_rate).alias("virtual_revenue"),
         "grab_date", F.lit(batch_id).alias("_batch_id"))
-    keyed = assign_dense_keys(rows, ["video_id"], key_after, "fact_key")
-    return keyed.select(*FACT_COLUMNS)
+    return batch_keys(rows, "video_id", batch_no, "fact_key").select(*FACT_COLUMNS)
 
 
 def latest_snapshots(facts: DataFrame) -> DataFrame:
@@ -91,12 +101,6 @@ def channel_performance(latest: DataFrame, dim_channels: DataFrame, updated_at:
     ).withColumn("updated_at", F.lit(updated_at).cast("timestamp_ntz"))
 
 
-def current_videos(dim_videos: DataFrame, video_state: DataFrame) -> DataFrame:
-    """Current title and category (dimension) with current length (silver state), by video id."""
-    return (dim_videos.select("video_id", "title", "category_id")
-            .join(video_state.select("video_id", "length"), "video_id", "left"))
-
-
 def category_rows(latest: DataFrame, videos_now: DataFrame) -> DataFrame:
     joined = latest.join(videos_now, "video_id", "inner")
     return joined.withColumn("category_id", F.coalesce(F.col("category_id"), F.lit(UNKNOWN_ID)))

@@ -1,30 +1,34 @@
 """The batch pipeline: land (bronze), validate and merge (silver), publish (gold).
 
-Layout below a warehouse root, one directory per batch wherever a batch writes:
-
-* ``bronze/<entity>/_batch_id=<B>``: the raw log, every value as text, with lineage;
-  ``landing_copy/<entity>/_batch_id=<B>``: a CSV copy of each landed batch.
-* ``silver/<entity>/_as_of=<B>``: the current-state table as it stands after batch B;
-  ``silver_batch/<entity>/batch=<B>``: B's accepted rows as CSV;
-  ``rejected/<entity>/batch=<B>``: B's quarantined rows with reasons as CSV.
+Every table is a log of partitions, one for each batch, and a batch writes only its own. Readers
+work out what the log adds up to. Below a warehouse root and its current generation lie:
+
+* ``bronze/<entity>``: the raw log, every value as text, with lineage;
+  ``landing_copy/<entity>``: a CSV copy of each landed batch.
+* ``silver/<entity>``: the accepted rows of each batch. The current state is the latest row of each key;
+  ``silver_base/<entity>`` holds the whole state after every ``compact_every``-th batch, so that
+  readers start there and not at the first batch.
+  ``silver_batch/<entity>/batch=<B>`` and ``rejected/<entity>/batch=<B>``: accepted and quarantined rows as CSV.
 * ``metadata/rejected_records``, ``metadata/dq_rules_run``: the shared reject log
-  and rule audit, one partition per batch; ``metadata/pipeline_events``: the run
-  ledger, appended one event at a time.
-* ``gold/dim_channels/_as_of=<B>``, ``gold/dim_videos/_as_of=<B>``,
-  ``gold/mart_*/_as_of=<B>``: the dimensions and marts after B; ``gold/fact_video_stats/_batch_id=<B>``: B's facts.
-
-Every step of batch B reads only the state left by the batch before it and
-overwrites only B's directories, so a failed step can simply be run again and
-replaying a batch reproduces exactly the same tables. Batches must be applied in
-calendar order; replaying an older batch means replaying the later ones too.
+  and rule audit; ``metadata/pipeline_events``: the run ledger, appended one event at a time.
+* ``gold/channel_versions``: the versions that each batch opens, which add up to the channel dimension;
+  ``gold/video_keys``: the keys of new videos, which with the latest video rows make the video dimension;
+  ``gold/fact_video_stats``: snapshot facts; ``gold/mart_*``: the marts as they stood after each batch.
+
+A step of a batch reads what earlier batches wrote and overwrites only the batch's own
+partitions, so a failed step can simply be run again, and replaying a batch reproduces exactly the
+same tables. Batches are applied in calendar order.
+
+A reset begins a new, empty generation. Readers follow the newest one that ``generations`` names, so
+they never see half a reset; files of older generations are left to whoever keeps the store.
 """
 
 from __future__ import annotations
 
 import traceback
 import uuid
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -32,26 +36,33 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.keys import max_key
+from tributary.functions import strip_trailing_cr
+from tributary.operators import ledger
+from tributary.operators.keys import batch_keys
 from tributary.operators.merge import (
-    CHANNEL_DIM_SCHEMA,
-    VIDEO_DIM_SCHEMA,
-    scd1_merge,
-    scd2_merge,
+    CHANNEL_DIM_COLUMNS,
+    VERSION_SCHEMA,
+    VIDEO_KEY_SCHEMA,
+    current_rows,
+    opened_versions,
     unknown_channel,
     unknown_video,
-    upsert,
+    video_members,
+    with_validity,
 )
 from tributary.operators.quality import REASON_COLUMN
 from tributary.plans import gold
-from tributary.plans.entities import ENTITIES, Entity, conform, flag_rows, silver_schema
-from tributary.sources.feeds import Batch, batch_calendar, read_table
-from tributary.sources.sinks import CSV_READ_OPTIONS, folder_exists, raw_row_json, read_or_empty, write_csv
+from tributary.plans.entities import CHANNELS, COMMENTS, ENTITIES, VIDEOS, Entity, conform, flag_rows, silver_schema
+from tributary.session import fresh_dir
+from tributary.sources import files
+from tributary.sources.csv_feeds import CsvFeeds
+from tributary.sources.feeds import Batch, TableFeeds, batch_calendar
+from tributary.sources.sinks import CSV_READ_OPTIONS, raw_row_json, write_csv
 
 STEPS = ("bronze", "silver", "gold")
-MARTS = ("mart_channel_performance", "mart_category_insights", "mart_kpi_summary")
+MARTS = tuple(gold.MART_SCHEMAS)
 
-LINEAGE_SCHEMA = "_loaded_at timestamp_ntz, _source_file string, _source_path string, _row_seq bigint, _row_id bigint"
+BRONZE_LINEAGE = "_loaded_at timestamp_ntz, _source_file string, _source_path string, _row_seq bigint, _row_id bigint"
 
 EVENT_SCHEMA = ("event_id bigint, run_id string, batch_id string, step string, status string, "
                 "event_time timestamp_ntz, records_processed bigint, records_inserted bigint, "
@@ -73,83 +84,122 @@ class StepCounts:
 
 
 def bronze_schema(entity: Entity) -> str:
-    return ", ".join([f"{c} string" for c in entity.raw_columns] + [LINEAGE_SCHEMA])
+    return ", ".join([f"{c} string" for c in entity.raw_columns] + [BRONZE_LINEAGE])
+
+
+def accepted_schema(entity: Entity) -> str:
+    """The log behind a current-state table. A row marked deleted stands for a key that was erased."""
+    return silver_schema(entity).removesuffix(", _batch_id string") + ", _deleted boolean"
 
 
 class Warehouse:
-    """A warehouse root fed by landed feed tables in ``feeds_dir``."""
+    """A warehouse root and the feeds it loads: a folder of feed tables, or ``CsvFeeds`` with a calendar."""
 
-    def __init__(self, spark: SparkSession, root: str, feeds_dir: str, batches: list[Batch] | None = None,
-                 clock: Callable[[], datetime] = datetime.now):
+    def __init__(self, spark: SparkSession, root: str, feeds: str | TableFeeds | CsvFeeds, batches: list[Batch] | None = None,
+                 clock: Callable[[], datetime] = datetime.now, compact_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.feeds_dir = feeds_dir
-        self.batches = batches if batches is not None else batch_calendar(spark, feeds_dir)
-        self.by_id = {b.batch_id: b for b in self.batches}
+        self.feeds = TableFeeds(spark, feeds) if isinstance(feeds, str) else feeds
+        self.batches = batches if batches is not None else batch_calendar(spark, self.feeds.folder)
         self.clock = clock
+        self.compact_every = compact_every
+        self.generation = max(map(int, files.names_in(spark, f"{self.root}/generations")), default=0)
 
     # ----------------------------------------------------------------- layout
     def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    def bronze_dir(self, entity: str, b: Batch) -> str:
-        return self.path("bronze", entity, f"_batch_id={b.batch_id}")
+        return "/".join([self.root, f"generation={self.generation}", *parts])
 
-    def silver_dir(self, entity: str, b: Batch) -> str:
-        return self.path("silver", entity, f"_as_of={b.batch_id}")
-
-    def dim_dir(self, name: str, b: Batch) -> str:
-        return self.path("gold", name, f"_as_of={b.batch_id}")
-
-    def fact_dir(self, b: Batch) -> str:
-        return self.path("gold", "fact_video_stats", f"_batch_id={b.batch_id}")
-
-    def previous(self, b: Batch) -> Batch | None:
-        earlier = [x for x in self.batches if x.seq < b.seq]
-        return earlier[-1] if earlier else None
+    def batch_dir(self, batch_id: str, *parts: str) -> str:
+        return self.path(*parts, f"_batch_id={batch_id}")
 
     def upto(self, b: Batch | None) -> list[Batch]:
         return [x for x in self.batches if b is None or x.seq <= b.seq]
 
+    def before(self, b: Batch) -> list[Batch]:
+        return [x for x in self.batches if x.seq < b.seq]
+
     def last(self) -> Batch:
         return self.batches[-1]
 
+    def reset(self) -> None:
+        """Empty all tables at once: begin a new generation and let readers follow it."""
+        files.create_empty(self.spark, f"{self.root}/generations/{self.generation + 1:08d}")
+        self.generation += 1
+
     # ------------------------------------------------------------ table reads
+    def log(self, schema: str, *parts: str, batches: Iterable[Batch] | None = None) -> DataFrame:
+        """The partitions of a table (of ``batches``: only these are read); empty before its first rows."""
+        schema += ", _batch_id string"
+        if not files.exists(self.spark, self.path(*parts)):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(self.path(*parts))
+        return rows if batches is None else rows.where(F.col("_batch_id").isin([b.batch_id for b in batches]))
+
     def bronze(self, entity: Entity, batches: Iterable[Batch] | None = None) -> DataFrame:
-        """The raw log of an entity, restricted to ``batches`` (partition-pruned)."""
-        schema = bronze_schema(entity) + ", _batch_id string"
-        chosen = list(batches) if batches is not None else None
-        if chosen is not None:
-            paths = [self.bronze_dir(entity.name, b) for b in chosen]
-            if not paths:
-                return self.spark.createDataFrame([], schema)
-            return (self.spark.read.schema(schema).option("basePath", self.path("bronze", entity.name))
-                    .parquet(*paths))
-        return self.spark.read.schema(schema).parquet(self.path("bronze", entity.name))
-
-    def silver(self, entity: Entity, b: Batch | None = None) -> DataFrame:
-        """The current-state table after batch ``b`` (default: the last batch)."""
-        b = b or self.last()
-        return self.spark.read.schema(silver_schema(entity)).parquet(self.silver_dir(entity.name, b))
+        """The raw log of an entity."""
+        return self.log(bronze_schema(entity), "bronze", entity.name, batches=batches)
+
+    def accepted(self, entity: Entity, batches: Iterable[Batch] | None = None) -> DataFrame:
+        """Accepted, cleansed rows of an entity as each batch brought them."""
+        rows = self.log(accepted_schema(entity), "silver", entity.name, batches=batches)
+        return rows.where(~F.coalesce("_deleted", F.lit(False))).drop("_deleted")
+
+    def silver(self, entity: Entity, b: Batch | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current-state table after batch ``b`` (default: the last batch); give ``columns`` to read only these."""
+        wanted = list(columns) if columns else self.spark.createDataFrame([], silver_schema(entity)).columns
+        return self._resolved(entity, self.upto(b), wanted).where(~F.coalesce("_deleted", F.lit(False))).select(wanted)
+
+    def _resolved(self, entity: Entity, batches: list[Batch], columns: Sequence[str]) -> DataFrame:
+        """The latest row of each key over ``batches``, deleted ones included."""
+        order = ["_cleansed_at", "_batch_id"]
+        needed = list(dict.fromkeys([entity.key, *columns, *order, "_deleted"]))
+        compacted = [b for b in batches if b.seq % self.compact_every == 0]
+        base = next((b for b in reversed(compacted) if files.is_written(self.spark, self.batch_dir(b.batch_id, "silver_base", entity.name))), None)
+        rows = self.log(accepted_schema(entity), "silver", entity.name, batches=[b for b in batches if base is None or b.seq > base.seq]).select(needed)
+        if base is not None:
+            whole = self.log(accepted_schema(entity) + ", _row_batch string", "silver_base", entity.name, batches=[base])
+            rows = rows.unionByName(whole.drop("_batch_id").withColumnRenamed("_row_batch", "_batch_id").select(needed))
+        return current_rows(rows, entity.key, order)
+
+    def compact(self, entity: Entity, b: Batch) -> None:
+        """Write the whole state after ``b``, for readers to start from."""
+        columns = self.spark.createDataFrame([], silver_schema(entity)).columns
+        # The batch's own base must not be read while it is replaced.
+        earlier = [x for x in self.upto(b) if x.seq < b.seq]
+        new = self.log(accepted_schema(entity), "silver", entity.name, batches=[b])
+        rows = new if not earlier else self._resolved(entity, earlier, columns).join(new.select(entity.key), entity.key, "left_anti").unionByName(new)
+        rows.withColumnRenamed("_batch_id", "_row_batch").write.mode("overwrite").parquet(self.batch_dir(b.batch_id, "silver_base", entity.name))
+
+    def channel_versions(self, batches: Iterable[Batch] | None = None) -> DataFrame:
+        """Opened channel versions, the unknown channel's first one included."""
+        opened = self.log(VERSION_SCHEMA, "gold", "channel_versions", batches=batches)
+        return opened.drop("_batch_id").unionByName(unknown_channel(self.spark, self.batches[0].processed_at))
 
     def dim_channels(self, b: Batch | None = None) -> DataFrame:
-        return self.spark.read.schema(CHANNEL_DIM_SCHEMA).parquet(self.dim_dir("dim_channels", b or self.last()))
+        """The Type 2 channel dimension after batch ``b`` (default: the last batch)."""
+        return with_validity(self.channel_versions(self.upto(b))).select(*CHANNEL_DIM_COLUMNS)
+
+    def video_keys(self, batches: Iterable[Batch] | None = None) -> DataFrame:
+        """Surrogate keys of all videos, the unknown one included."""
+        keys = self.log(VIDEO_KEY_SCHEMA, "gold", "video_keys", batches=batches).drop("_batch_id")
+        return keys.unionByName(unknown_video(self.spark, self.batches[0].processed_at).select(keys.columns))
 
     def dim_videos(self, b: Batch | None = None) -> DataFrame:
-        return self.spark.read.schema(VIDEO_DIM_SCHEMA).parquet(self.dim_dir("dim_videos", b or self.last()))
+        """The Type 1 video dimension after batch ``b`` (default: the last batch)."""
+        keys = self.log(VIDEO_KEY_SCHEMA, "gold", "video_keys", batches=self.upto(b))
+        latest = self.silver(VIDEOS, b, ["video_id", "title", "description", "category_id", "is_live_content", "channel_id", "_cleansed_at"])
+        return video_members(keys, unknown_video(self.spark, self.batches[0].processed_at), latest)
 
     def facts(self, upto: Batch | None = None) -> DataFrame:
         """Snapshot facts of all batches up to and including ``upto``."""
-        chosen = self.upto(upto)
-        schema = gold.FACT_SCHEMA
-        paths = [self.fact_dir(b) for b in chosen]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).option("basePath", self.path("gold", "fact_video_stats"))
-                .parquet(*paths))
+        return self.log(gold.FACT_SCHEMA, "gold", "fact_video_stats", batches=self.upto(upto))
+
+    def mart_history(self, name: str) -> DataFrame:
+        """A mart as it stood after each batch, named in ``_batch_id``."""
+        return self.log(gold.MART_SCHEMAS[name], "gold", name)
 
     def mart(self, name: str, b: Batch | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.dim_dir(name, b or self.last()))
+        return self.log(gold.MART_SCHEMAS[name], "gold", name, batches=[b or self.last()]).drop("_batch_id")
 
     def tables(self) -> dict[str, DataFrame]:
         """Each table as users see it: the raw logs and facts whole, state after the last batch."""
@@ -160,9 +210,10 @@ class Warehouse:
             "gold.fact_video_stats": self.facts(), **{f"gold.{m}": self.mart(m) for m in MARTS},
         }
 
-    def snapshots(self, layer: str, name: str, schema: str) -> DataFrame:
-        """Every per-batch snapshot of a state table, with the batch in ``_as_of``."""
-        return self.spark.read.schema(schema + ", _as_of string").parquet(self.path(layer, name))
+    def metadata_tables(self) -> dict[str, DataFrame]:
+        """The tables on the pipeline's own runs."""
+        return {"metadata.pipeline_runs": ledger.run_ledger(self.events()), "metadata.dq_rules_run": self.audit_log(),
+                "metadata.rejected_records": self.reject_log(), "metadata.error_logs": ledger.error_log(self.events())}
 
     def csv_folders(self, kind: str, entity: str) -> DataFrame:
         """Every per-batch CSV folder of a kind, read back as text; empty if there is none."""
@@ -172,20 +223,21 @@ class Warehouse:
         else:
             names = self.spark.createDataFrame([], silver_schema(e)).columns
         schema = ", ".join(f"`{c}` string" for c in [*names, "batch"])
-        reader = self.spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-        return read_or_empty(reader, "csv", self.path(kind, entity), schema).drop("batch")
+        if not files.exists(self.spark, self.path(kind, entity)):
+            return self.spark.createDataFrame([], schema).drop("batch")
+        return self.spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(self.path(kind, entity)).drop("batch")
 
     def reject_log(self) -> DataFrame:
-        schema = REJECT_LOG_SCHEMA + ", _batch_id string, entity string"
-        return read_or_empty(self.spark.read.schema(schema), "parquet", self.path("metadata", "rejected_records"), schema)
+        return self.log(REJECT_LOG_SCHEMA + ", entity string", "metadata", "rejected_records")
 
     def audit_log(self) -> DataFrame:
-        schema = AUDIT_SCHEMA + ", _batch_id string"
-        return self.spark.read.schema(schema).parquet(self.path("metadata", "dq_rules_run"))
+        return self.log(AUDIT_SCHEMA, "metadata", "dq_rules_run")
 
     def events(self) -> DataFrame:
         """The run ledger's events (empty before the first run)."""
-        return read_or_empty(self.spark.read.schema(EVENT_SCHEMA), "parquet", self.path("metadata", "pipeline_events"), EVENT_SCHEMA)
+        place = self.path("metadata", "pipeline_events")
+        known = files.exists(self.spark, place)
+        return self.spark.read.schema(EVENT_SCHEMA).parquet(place) if known else self.spark.createDataFrame([], EVENT_SCHEMA)
 
     # ----------------------------------------------------------------- ledger
     def _log(self, run_id: str, b: Batch, step: str, status: str, counts: StepCounts | None = None,
@@ -227,9 +279,15 @@ class Warehouse:
         self._log(run_id, b, step, "success", counts)
         return counts
 
-    def run(self, batches: Iterable[Batch] | None = None, steps: Iterable[str] = STEPS) -> None:
-        """Run the given steps for the given batches in order, regardless of the ledger."""
-        for b in batches if batches is not None else self.batches:
+    def run(self, batches: Iterable[Batch] | None = None, steps: Iterable[str] = STEPS, reset: bool = False) -> None:
+        """Run the given steps for the given batches in order, regardless of the ledger.
+
+        ``reset`` empties the warehouse first, unless the first of the batches is an incremental one.
+        """
+        chosen = list(batches) if batches is not None else self.batches
+        if reset and chosen and chosen[0].batch_type == "initial":
+            self.reset()
+        for b in chosen:
             for step in steps:
                 self.run_step(b, step)
 
@@ -260,27 +318,28 @@ class Warehouse:
 
     def land_entity(self, e: Entity, b: Batch) -> int:
         """Land one feed's rows of batch ``b`` (raw text plus lineage) and keep a CSV copy."""
-        feed = read_table(self.spark, self.feeds_dir, e.feed_table).where(F.col("batch_id") == b.batch_id)
+        feed = self.feeds.rows(e.name, e.feed_table, e.raw_columns, b.batch_id)
         landed = feed.select(
-            *[F.col(c).cast("string") for c in e.raw_columns],
+            *[F.col(c) if isinstance(self.feeds, TableFeeds) else strip_trailing_cr(F.col(c)).alias(c) for c in e.raw_columns],
             F.lit(b.processed_at).cast("timestamp_ntz").alias("_loaded_at"),
             F.regexp_extract(F.col("source_file"), "([^/]*)\\z", 1).alias("_source_file"),
             F.col("source_file").alias("_source_path"),
-            F.col("file_row").cast("bigint").alias("_row_seq"),
+            F.col("file_row").alias("_row_seq"),
             F.monotonically_increasing_id().alias("_row_id"))
-        target = self.bronze_dir(e.name, b)
+        target = self.batch_dir(b.batch_id, "bronze", e.name)
         seen = Observation(f"landed_{e.name}_{uuid.uuid4().hex[:8]}")
         landed.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
-        written = self.spark.read.schema(bronze_schema(e)).parquet(target)
-        write_csv(written.drop("_row_id", "_source_path"),
-                  self.path("landing_copy", e.name, f"_batch_id={b.batch_id}"))
+        self.copy_landed(e, b)
         return int(seen.get["n"])
 
+    def copy_landed(self, e: Entity, b: Batch) -> None:
+        landed = self.bronze(e, [b]).drop("_batch_id", "_row_id", "_source_path")
+        write_csv(landed, self.batch_dir(b.batch_id, "landing_copy", e.name))
+
     # ----------------------------------------------------------------- silver
     def validate_batch(self, b: Batch, run_id: str) -> StepCounts:
-        """Validate, quarantine, cleanse and upsert each entity's rows of batch ``b``."""
-        prev = self.previous(b)
-        results = self._parallel([lambda e=e: self._validate_entity(e, b, prev, run_id) for e in ENTITIES])
+        """Validate, quarantine and cleanse each entity's rows of batch ``b``, and add them to the state."""
+        results = self._parallel([lambda e=e: self._validate_entity(e, b, run_id) for e in ENTITIES])
         totals = StepCounts()
         audit_rows = []
         for counts, rows in results:
@@ -290,10 +349,10 @@ class Warehouse:
             totals.rejected += counts.rejected
             audit_rows.extend(rows)
         (self.spark.createDataFrame(audit_rows, AUDIT_SCHEMA).coalesce(1).write.mode("overwrite")
-         .parquet(self.path("metadata", "dq_rules_run", f"_batch_id={b.batch_id}")))
+         .parquet(self.batch_dir(b.batch_id, "metadata", "dq_rules_run")))
         return totals
 
-    def _validate_entity(self, e: Entity, b: Batch, prev: Batch | None, run_id: str) -> tuple[StepCounts, list]:
+    def _validate_entity(self, e: Entity, b: Batch, run_id: str) -> tuple[StepCounts, list]:
         raw = self.bronze(e, [b])
         flagged = flag_rows(raw, e, "_batch_id", ["_source_path", "_row_seq"], "_row_id")
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -309,83 +368,79 @@ class Warehouse:
             audit_rows.append((run_id, a.table_name, a.column_name, a.rule_type, "failed" if n > 0 else "passed", n))
         csv_folder = self.path("rejected", e.name, f"batch={b.batch_id}")
         # A corrected batch that has no rejects any more replaces those of its earlier load.
-        if n_rejected or folder_exists(self.spark, csv_folder):
+        if n_rejected or files.exists(self.spark, csv_folder):
             rejected = flagged.where(F.col(REASON_COLUMN) != "")
-            write_csv(rejected.select(*e.raw_columns, "_loaded_at", "_source_file", "_batch_id", REASON_COLUMN),
-                      csv_folder)
             log_cols = [*e.raw_columns, "_loaded_at", "_source_file", "_batch_id"]
+            write_csv(rejected.select(*log_cols, REASON_COLUMN), csv_folder)
             (rejected.select(
                 F.lit(run_id).alias("run_id"), F.lit(e.silver_table).alias("source_table"),
                 F.col("_source_path").alias("source_file"), F.col("_row_seq").alias("file_row"),
                 raw_row_json(log_cols).alias("raw_row_data"),
                 F.col(REASON_COLUMN).alias("failure_reason"),
                 F.col("_loaded_at").alias("created_at"))
-             .write.mode("overwrite")
-             .parquet(self.path("metadata", "rejected_records", f"_batch_id={b.batch_id}", f"entity={e.name}")))
-        valid = flagged.where(F.col(REASON_COLUMN) == "")
-        rows = conform(valid, e, F.lit(b.processed_at), F.lit(b.batch_id))
-        write_csv(rows, self.path("silver_batch", e.name, f"batch={b.batch_id}"))
-        before = self.silver(e, prev) if prev else self.spark.createDataFrame([], silver_schema(e))
-        seen_before = Observation(f"before_{e.name}_{uuid.uuid4().hex[:8]}")
-        seen_after = Observation(f"after_{e.name}_{uuid.uuid4().hex[:8]}")
-        state = upsert(before.observe(seen_before, F.count(F.lit(1)).alias("n")), rows, e.key)
-        state.observe(seen_after, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(self.silver_dir(e.name, b))
-        n_before, n_after = int(seen_before.get["n"]), int(seen_after.get["n"])
+             .write.mode("overwrite").parquet(f"{self.batch_dir(b.batch_id, 'metadata', 'rejected_records')}/entity={e.name}"))
+        rows = conform(flagged.where(F.col(REASON_COLUMN) == ""), e, F.lit(b.processed_at), F.lit(b.batch_id))
+        (rows.drop("_batch_id").withColumn("_deleted", F.lit(False)).write.mode("overwrite")
+         .parquet(self.batch_dir(b.batch_id, "silver", e.name)))
         flagged.unpersist()
-        inserted = n_after - n_before
-        return StepCounts(processed=n_raw, inserted=inserted, updated=n_valid - inserted, rejected=n_rejected), audit_rows
+        self.copy_accepted(e, b)
+        known = self.accepted(e, self.before(b)).select(e.key)
+        updated = self.accepted(e, [b]).select(e.key).join(known, e.key, "left_semi").count() if b.seq > 1 else 0
+        if b.seq % self.compact_every == 0:
+            self.compact(e, b)
+        return StepCounts(processed=n_raw, inserted=n_valid - updated, updated=updated, rejected=n_rejected), audit_rows
+
+    def copy_accepted(self, e: Entity, b: Batch) -> None:
+        write_csv(self.accepted(e, [b]), self.path("silver_batch", e.name, f"batch={b.batch_id}"))
 
     # ------------------------------------------------------------------- gold
     def publish_batch(self, b: Batch, run_id: str) -> StepCounts:
-        """Version channels, overwrite videos, load B's facts and refresh the marts."""
-        prev = self.previous(b)
-        initial_at = self.batches[0].processed_at
-        by = {e.name: e for e in ENTITIES}
-        channels = self.silver(by["channels"], b).where(F.col("_batch_id") == b.batch_id)
-        videos = self.silver(by["videos"], b).where(F.col("_batch_id") == b.batch_id)
+        """Version channels, give new videos their keys, load B's facts and refresh the marts."""
 
         def version_channels() -> None:
-            old = self.dim_channels(prev) if prev else unknown_channel(self.spark, initial_at)
-            dim = scd2_merge(old, channels, b.processed_at, max_key(old, "channel_sk"))
-            dim.write.mode("overwrite").parquet(self.dim_dir("dim_channels", b))
-
-        def overwrite_videos() -> None:
-            old = self.dim_videos(prev) if prev else unknown_video(self.spark, initial_at)
-            dim = scd1_merge(old, videos, b.processed_at, max_key(old, "video_sk"))
-            dim.write.mode("overwrite").parquet(self.dim_dir("dim_videos", b))
+            opened = opened_versions(self.channel_versions(self.before(b)), self.accepted(CHANNELS, [b]), b.processed_at)
+            keyed = batch_keys(opened, "channel_id", b.seq, "channel_sk")
+            keyed.write.mode("overwrite").parquet(self.batch_dir(b.batch_id, "gold", "channel_versions"))
 
-        self._parallel([version_channels, overwrite_videos])
+        def add_videos() -> None:
+            new = self.accepted(VIDEOS, [b]).select("video_id").join(self.video_keys(self.before(b)).select("video_id"), "video_id", "left_anti")
+            keyed = batch_keys(new, "video_id", b.seq, "video_sk").withColumn("_created_at", F.lit(b.processed_at).cast("timestamp_ntz"))
+            keyed.write.mode("overwrite").parquet(self.batch_dir(b.batch_id, "gold", "video_keys"))
 
+        self._parallel([version_channels, add_videos])
         n_facts = self.load_facts(b)
         self.refresh_marts(b)
         return StepCounts(processed=n_facts, inserted=n_facts)
 
     def load_facts(self, b: Batch) -> int:
         """Compute batch ``b``'s snapshot facts and replace that batch's fact partition."""
-        prev = self.previous(b)
-        by = {e.name: e for e in ENTITIES}
-        videos = self.silver(by["videos"], b).where(F.col("_batch_id") == b.batch_id)
-        fact_key_after = max_key(self.facts(prev), "fact_key") if prev else 0
-        facts = gold.fact_rows(videos, self.dim_videos(b), self.dim_channels(b),
-                               self.silver(by["comments"], b), b.batch_id, fact_key_after)
+        facts = gold.fact_rows(self.accepted(VIDEOS, [b]), self.video_keys(self.upto(b)), self.dim_channels(b),
+                               self.silver(COMMENTS, b, ["comment_id", "video_id"]), b.batch_id, b.seq)
         seen = Observation(f"facts_{uuid.uuid4().hex[:8]}")
         facts.drop("_batch_id").observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-            self.fact_dir(b))
+            self.batch_dir(b.batch_id, "gold", "fact_video_stats"))
         return int(seen.get["n"])
 
-    def marts_for(self, b: Batch) -> dict[str, DataFrame]:
-        """The three marts computed on the state after batch ``b`` (not written)."""
-        latest = gold.latest_snapshots(self.facts(b))
-        dim_c, dim_v = self.dim_channels(b), self.dim_videos(b)
-        videos_now = gold.current_videos(dim_v, self.silver(ENTITIES[1], b))
-        return {
-            "mart_channel_performance": gold.channel_performance(latest, dim_c, b.processed_at),
-            "mart_category_insights": gold.category_insights(latest, videos_now, b.processed_at),
-            "mart_kpi_summary": gold.kpi_summary(latest, dim_c, dim_v, b.processed_at),
-        }
+    def current_videos(self, b: Batch | None = None) -> DataFrame:
+        """Current title, category and length of every video."""
+        return self.silver(VIDEOS, b, ["video_id", "title", "category_id", "length"])
 
     def refresh_marts(self, b: Batch) -> None:
         """Discard and recompute the three marts over all facts up to ``b``."""
-        marts = self.marts_for(b)
-        self._parallel([lambda n=n, df=df: df.write.mode("overwrite").parquet(self.dim_dir(n, b))
+        latest = gold.latest_snapshots(self.facts(b)).persist(StorageLevel.MEMORY_AND_DISK)
+        versions = self.channel_versions(self.upto(b))
+        marts = {
+            "mart_channel_performance": gold.channel_performance(latest, versions, b.processed_at),
+            "mart_category_insights": gold.category_insights(latest, self.current_videos(b), b.processed_at),
+            "mart_kpi_summary": gold.kpi_summary(latest, versions, self.video_keys(self.upto(b)), b.processed_at),
+        }
+        self._parallel([lambda n=n, df=df: df.write.mode("overwrite").parquet(self.batch_dir(b.batch_id, "gold", n))
                         for n, df in marts.items()])
+        latest.unpersist()
+
+    # ------------------------------------------------------------ maintenance
+    def replace(self, rows: DataFrame, target: str) -> None:
+        """Replace a partition by rows that may come from itself: they are written elsewhere first."""
+        place = fresh_dir(self.spark, "replacement")
+        rows.write.parquet(place)
+        self.spark.read.schema(rows.schema).parquet(place).write.mode("overwrite").parquet(target)

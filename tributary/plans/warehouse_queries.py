@@ -12,13 +12,13 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tributary.operators import ledger
 from tributary.operators.joins import attach_child_counts
-from tributary.operators.merge import CHANNEL_DIM_SCHEMA, UNKNOWN_ID, VALID_FROM_START, VALID_TO_END, VIDEO_DIM_SCHEMA
+from tributary.operators.merge import UNKNOWN_ID, VALID_FROM_START, VALID_TO_END, VERSION_SCHEMA, VIDEO_KEY_SCHEMA
 from tributary.plans import gold
 from tributary.plans.entities import CHANNELS, COMMENTS, ENTITIES, VIDEOS, flag_rows, silver_schema
 from tributary.plans.feed_queries import batch_entity_grid
@@ -103,30 +103,20 @@ def channel_version_keys(spark: SparkSession, folder: str) -> DataFrame:
     return channel_dimension(spark, folder).select("channel_id", "version", "channel_sk")
 
 
-def _batch_of_time(spark: SparkSession, wh: Warehouse, df: DataFrame, ts: str, name: str) -> DataFrame:
-    cal = _calendar(spark, wh).select(F.col("batch_id").alias(name), F.col("processed_at").alias(ts))
-    return df.join(F.broadcast(cal), ts, "left")
-
-
 def channel_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, channels whose tracked attributes differed from their current version.
 
-    Every version after the first was opened by such a change, at the processing
-    time of the batch that carried it.
+    Every version after the first was opened by such a change.
     """
-    wh = warehouse_for(spark, folder)
-    opened = wh.dim_channels().where(F.col("version") >= 2)
-    opened = _batch_of_time(spark, wh, opened, "effective_start", "batch_id")
-    return opened.select("batch_id", "channel_id", (F.col("version") - 1).cast("int").alias("old_version"),
-                         F.col("version").cast("int").alias("new_version"))
+    opened = warehouse_for(spark, folder).log(VERSION_SCHEMA, "gold", "channel_versions").where(F.col("version") >= 2)
+    return opened.select(F.col("_batch_id").alias("batch_id"), "channel_id", (F.col("version") - 1).cast("int").alias("old_version"),
+                         F.col("version").alias("new_version"))
 
 
 def channel_first_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's first accepted appearance, as it entered the dimension."""
-    wh = warehouse_for(spark, folder)
-    first = wh.dim_channels().where((F.col("version") == 1) & (F.col("channel_id") != UNKNOWN_ID))
-    first = _batch_of_time(spark, wh, first, "_created_at", "batch_id")
-    return first.select("channel_id", "batch_id", "name", "keywords", "tags")
+    opened = warehouse_for(spark, folder).log(VERSION_SCHEMA, "gold", "channel_versions").where(F.col("version") == 1)
+    return opened.select("channel_id", F.col("_batch_id").alias("batch_id"), "name", "keywords", "tags")
 
 
 def channel_history_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +191,7 @@ def latest_video_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def top_video_per_category(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_for(spark, folder)
     latest = gold.latest_snapshots(wh.facts())
-    top = gold.top_videos(latest, gold.current_videos(wh.dim_videos(), wh.silver(VIDEOS)))
+    top = gold.top_videos(latest, wh.current_videos())
     return top.select("category_id", "video_id", "views_count", "title")
 
 
@@ -211,7 +201,7 @@ def widened_latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     latest = gold.latest_snapshots(wh.facts())
     versions = wh.dim_channels().select("channel_sk", F.col("channel_id").alias("_cid"),
                                         F.col("name").alias("channel_name"))
-    videos_now = gold.current_videos(wh.dim_videos(), wh.silver(VIDEOS))
+    videos_now = wh.current_videos()
     out = latest.join(videos_now, "video_id", "inner").join(versions, "channel_sk", "inner")
     return out.select("video_id", "title", "category_id", F.col("_cid").alias("channel_id"), "channel_name",
                       "views_count", "length")
@@ -221,8 +211,8 @@ def stuck_on_unknown_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Facts left on the unknown channel although their channel arrived in the dimension."""
     wh = warehouse_for(spark, folder)
     facts = _facts_with_batch(spark, wh).where(F.col("bound_channel_id").isNull() & F.col("channel_id").isNotNull())
-    first = wh.dim_channels().where(F.col("version") == 1).select("channel_id", "_created_at")
-    first = _batch_of_time(spark, wh, first, "_created_at", "channel_batch_id")
+    first = wh.accepted(CHANNELS).groupBy("channel_id").agg(
+        F.min_by("_batch_id", F.struct("_cleansed_at", "_batch_id")).alias("channel_batch_id"))
     return facts.join(first, "channel_id", "inner").select("batch_id", "video_id", "channel_id", "channel_batch_id")
 
 
@@ -274,9 +264,7 @@ def recomputed_marts(spark: SparkSession, folder: str) -> DataFrame:
 def channel_mart_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The channel mart as it stood after each batch (all snapshots in one scan)."""
     wh = warehouse_for(spark, folder)
-    schema = "channel_id string, total_videos int, total_views bigint, estimated_revenue decimal(15,2)"
-    snaps = wh.snapshots("gold", "mart_channel_performance", schema)
-    return snaps.select(F.col("_as_of").alias("batch_id"), "channel_id", "total_videos",
+    return wh.mart_history("mart_channel_performance").select(F.col("_batch_id").alias("batch_id"), "channel_id", "total_videos",
                         "total_views", "estimated_revenue")
 
 
@@ -337,23 +325,28 @@ def silver_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Per batch, gold table sizes counted after that batch's gold run."""
+    """Per batch, gold table sizes after that batch's gold run: what all batches so far have added.
+
+    Each channel has one current version, so current channels grow with first versions only.
+    """
     wh = warehouse_for(spark, folder)
-    ch = wh.snapshots("gold", "dim_channels", CHANNEL_DIM_SCHEMA).groupBy("_as_of").agg(
-        F.count(F.lit(1)).alias("dim_channel_rows"), F.count_if(F.col("is_current")).alias("current_channels"))
-    vi = wh.snapshots("gold", "dim_videos", VIDEO_DIM_SCHEMA).groupBy("_as_of").agg(
-        F.count(F.lit(1)).alias("dim_video_rows"))
-    cal = _calendar(spark, wh)
-    per_batch = wh.facts().groupBy(F.col("_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("batch_fact_rows"))
-    facts = cal.join(per_batch, "batch_id", "left").select(
-        "batch_id", "batch_seq", F.coalesce(F.col("batch_fact_rows"), F.lit(0)).alias("batch_fact_rows"))
-    running = facts.withColumn("fact_rows", F.sum("batch_fact_rows").over(
-        Window.orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, 0)))
-    out = (running.join(ch.withColumnRenamed("_as_of", "batch_id"), "batch_id", "left")
-           .join(vi.withColumnRenamed("_as_of", "batch_id"), "batch_id", "left"))
-    return out.select("batch_id", *[F.col(c).cast("bigint").alias(c) for c in
-                                    ("dim_channel_rows", "current_channels", "dim_video_rows", "fact_rows",
-                                     "batch_fact_rows")])
+
+    def added(schema: str, name: str, **counts: Column) -> DataFrame:
+        return wh.log(schema, "gold", name).groupBy(F.col("_batch_id").alias("batch_id")).agg(*[c.alias(n) for n, c in counts.items()])
+
+    every = F.count(F.lit(1))
+    out = _calendar(spark, wh).join(added(VERSION_SCHEMA, "channel_versions", versions=every, channels=F.count_if(F.col("version") == 1)), "batch_id", "left")
+    out = out.join(added(VIDEO_KEY_SCHEMA, "video_keys", videos=every), "batch_id", "left")
+    out = out.join(added(gold.FACT_SCHEMA, "fact_video_stats", facts=every), "batch_id", "left")
+
+    def running(name: str, unknown: int) -> Column:
+        so_far = Window.orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, 0)
+        return F.coalesce(F.sum(name).over(so_far), F.lit(0)) + unknown
+
+    # One row per batch.
+    return out.select("batch_id", running("versions", 1).alias("dim_channel_rows"), running("channels", 1).alias("current_channels"),
+                      running("videos", 1).alias("dim_video_rows"), running("facts", 0).alias("fact_rows"),
+                      F.coalesce("facts", F.lit(0)).alias("batch_fact_rows"))
 
 
 def final_kpi(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,13 +355,13 @@ def final_kpi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def initial_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    """Start a new warehouse, load only the initial batches and report its KPI summary."""
+    """Reset a warehouse, load only the initial batches and report its KPI summary."""
     batches = batch_calendar(spark, folder)
     initial = [b for b in batches if b.batch_type == "initial"]
     if not initial:
         raise ValueError("the batch calendar has no initial batch")
     wh = Warehouse(spark, fresh_dir(spark, "warehouse-initial"), folder, batches=initial)
-    wh.run()
+    wh.run(reset=True)
     return wh.mart("mart_kpi_summary")
 
 

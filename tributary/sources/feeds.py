@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -42,6 +43,19 @@ def read_feed(spark: SparkSession, folder: str, table: str, batch_id: str | None
     return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
+class TableFeeds:
+    """Feeds that lie in Parquet tables, all batches of a feed in one table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def rows(self, feed: str, table: str, columns: Sequence[str], batch_id: str) -> DataFrame:
+        """One batch of a feed: raw columns, ``source_file`` and ``file_row``."""
+        rows = read_table(self.spark, self.folder, table).where(F.col("batch_id") == batch_id)
+        return rows.select(*[F.col(c).cast("string") for c in columns], "source_file", F.col("file_row").cast("bigint"))
+
+
 @dataclass(frozen=True)
 class Batch:
     """One landed batch: its id, kind, processing time and position in the calendar."""
