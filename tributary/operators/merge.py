@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.joins import null_safe_differs
 from tributary.operators.select import latest_per_key
+from tributary.session import small_table
 
 #: Validity bounds of a version that was never closed, and of first versions.
 VALID_FROM_START = datetime(1900, 1, 1, 0, 0, 0)
@@ -53,14 +54,12 @@ def current_rows(log: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 def unknown_channel(spark: SparkSession, stamped_at: datetime) -> DataFrame:
     """The unknown channel's first version: key -1, valid from the start."""
-    return spark.createDataFrame(
-        [(-1, UNKNOWN_ID, "Unknown Channel", UNKNOWN_ID, UNKNOWN_ID, VALID_FROM_START, 1, stamped_at)], VERSION_SCHEMA)
+    return small_table(spark, [(-1, UNKNOWN_ID, "Unknown Channel", UNKNOWN_ID, UNKNOWN_ID, VALID_FROM_START, 1, stamped_at)], VERSION_SCHEMA)
 
 
 def unknown_video(spark: SparkSession, stamped_at: datetime) -> DataFrame:
     """The unknown video member: key -1, not live."""
-    return spark.createDataFrame(
-        [(-1, UNKNOWN_ID, stamped_at, "Unknown Video", UNKNOWN_ID, UNKNOWN_ID, False, UNKNOWN_ID)],
+    return small_table(spark, [(-1, UNKNOWN_ID, stamped_at, "Unknown Video", UNKNOWN_ID, UNKNOWN_ID, False, UNKNOWN_ID)],
         VIDEO_KEY_SCHEMA + ", title string, description string, category_id string, is_live_content boolean, channel_id string")
 
 

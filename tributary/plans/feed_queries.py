@@ -332,47 +332,3 @@ def consistent_subset(spark: SparkSession, folder: str, n: int = 1000) -> DataFr
         channels.select(F.lit("channels").alias("feed"), "source_file", "file_row"),
         videos.select(F.lit("videos").alias("feed"), "source_file", "file_row"),
         comments.select(F.lit("comments").alias("feed"), "source_file", "file_row")])
-
-
-# ------------------------------------------------------------------ CSV files
-def write_feed_files(df: DataFrame, folder: str, columns: list[str]) -> None:
-    """Write one headered UTF-8 CSV file per ``source_file``, rows in ``file_row`` order.
-
-    Rows are hash-partitioned by file so each file is written by one task, sorted
-    by position; every field is quoted so commas, quotes and line breaks survive.
-    """
-    out = (df.repartition("source_file").sortWithinPartitions("source_file", "file_row")
-           .select("source_file", *columns))
-    (out.write.mode("overwrite").partitionBy("source_file").option("quoteAll", "true")
-     .options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-     .csv(folder))
-
-
-def scan_feed_files(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Read every CSV file below ``folder`` with all columns as text, bound by header name.
-
-    Blank and NULL cells read as '', CR LF and lone CR inside values read as LF,
-    and each row gets ``file_row``, its position in its file counted from 1:
-    with ``multiLine`` a file is never split, so its rows are consecutive in one
-    partition and the position follows from ``monotonically_increasing_id``
-    minus the file's first id (one row per file, aggregated and joined back).
-    """
-    from tributary.sources.sinks import CSV_READ_OPTIONS
-
-    raw = (spark.read.options(**CSV_READ_OPTIONS).option("basePath", folder).csv(folder)
-           .withColumn("_file", F.input_file_name()).withColumn("_mid", F.monotonically_increasing_id()))
-    firsts = raw.groupBy("_file").agg(F.min("_mid").alias("_first"))
-    rows = raw.join(firsts, "_file")
-    text = [F.regexp_replace(F.coalesce(F.col(c).cast("string"), F.lit("")), "\\r\\n?", "\n").alias(c)
-            for c in columns]
-    return rows.select(F.col("source_file").cast("string").alias("source_file"),
-                       (F.col("_mid") - F.col("_first") + 1).alias("file_row"), *text)
-
-
-def scanned_video_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each video feed file as CSV with a shuffled header, then scan the files back."""
-    columns = list(VIDEOS.raw_columns)
-    shuffled = columns[1::2] + columns[0::2]
-    landing = fresh_dir(spark, "video-csv")
-    write_feed_files(read_table(spark, folder, "video_feed"), landing, shuffled)
-    return scan_feed_files(spark, landing, columns)

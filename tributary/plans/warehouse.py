@@ -53,7 +53,7 @@ from tributary.operators.merge import (
 from tributary.operators.quality import REASON_COLUMN
 from tributary.plans import gold
 from tributary.plans.entities import CHANNELS, COMMENTS, ENTITIES, VIDEOS, Entity, conform, flag_rows, silver_schema
-from tributary.session import fresh_dir
+from tributary.session import column_names, fresh_dir, small_table
 from tributary.sources import files
 from tributary.sources.csv_feeds import CsvFeeds
 from tributary.sources.feeds import Batch, TableFeeds, batch_calendar
@@ -131,8 +131,8 @@ class Warehouse:
         """The partitions of a table (of ``batches``: only these are read); empty before its first rows."""
         schema += ", _batch_id string"
         if not files.exists(self.spark, self.path(*parts)):
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(self.path(*parts))
+            return small_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(self.path(*parts)).select(column_names(schema))
         return rows if batches is None else rows.where(F.col("_batch_id").isin([b.batch_id for b in batches]))
 
     def bronze(self, entity: Entity, batches: Iterable[Batch] | None = None) -> DataFrame:
@@ -146,7 +146,7 @@ class Warehouse:
 
     def silver(self, entity: Entity, b: Batch | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """The current-state table after batch ``b`` (default: the last batch); give ``columns`` to read only these."""
-        wanted = list(columns) if columns else self.spark.createDataFrame([], silver_schema(entity)).columns
+        wanted = list(columns) if columns else column_names(silver_schema(entity))
         return self._resolved(entity, self.upto(b), wanted).where(~F.coalesce("_deleted", F.lit(False))).select(wanted)
 
     def _resolved(self, entity: Entity, batches: list[Batch], columns: Sequence[str]) -> DataFrame:
@@ -163,7 +163,7 @@ class Warehouse:
 
     def compact(self, entity: Entity, b: Batch) -> None:
         """Write the whole state after ``b``, for readers to start from."""
-        columns = self.spark.createDataFrame([], silver_schema(entity)).columns
+        columns = column_names(silver_schema(entity))
         # The batch's own base must not be read while it is replaced.
         earlier = [x for x in self.upto(b) if x.seq < b.seq]
         new = self.log(accepted_schema(entity), "silver", entity.name, batches=[b])
@@ -221,10 +221,10 @@ class Warehouse:
         if kind == "rejected":
             names = [*e.raw_columns, "_loaded_at", "_source_file", "_batch_id", REASON_COLUMN]
         else:
-            names = self.spark.createDataFrame([], silver_schema(e)).columns
+            names = column_names(silver_schema(e))
         schema = ", ".join(f"`{c}` string" for c in [*names, "batch"])
         if not files.exists(self.spark, self.path(kind, entity)):
-            return self.spark.createDataFrame([], schema).drop("batch")
+            return small_table(self.spark, [], schema).drop("batch")
         return self.spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(self.path(kind, entity)).drop("batch")
 
     def reject_log(self) -> DataFrame:
@@ -237,7 +237,7 @@ class Warehouse:
         """The run ledger's events (empty before the first run)."""
         place = self.path("metadata", "pipeline_events")
         known = files.exists(self.spark, place)
-        return self.spark.read.schema(EVENT_SCHEMA).parquet(place) if known else self.spark.createDataFrame([], EVENT_SCHEMA)
+        return self.spark.read.schema(EVENT_SCHEMA).parquet(place) if known else small_table(self.spark, [], EVENT_SCHEMA)
 
     # ----------------------------------------------------------------- ledger
     def _log(self, run_id: str, b: Batch, step: str, status: str, counts: StepCounts | None = None,
@@ -246,7 +246,7 @@ class Warehouse:
         row = (uuid.uuid4().int >> 65, run_id, b.batch_id, step, status, self.clock(),
                c.processed if c else None, c.inserted if c else None, c.updated if c else None,
                c.rejected if c else None, error, trace)
-        (self.spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1)
+        (small_table(self.spark, [row], EVENT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.path("metadata", "pipeline_events")))
 
     def done_steps(self) -> set[tuple[str, str]]:
@@ -348,7 +348,7 @@ class Warehouse:
             totals.updated += counts.updated
             totals.rejected += counts.rejected
             audit_rows.extend(rows)
-        (self.spark.createDataFrame(audit_rows, AUDIT_SCHEMA).coalesce(1).write.mode("overwrite")
+        (small_table(self.spark, audit_rows, AUDIT_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(self.batch_dir(b.batch_id, "metadata", "dq_rules_run")))
         return totals
 
@@ -439,8 +439,12 @@ class Warehouse:
         latest.unpersist()
 
     # ------------------------------------------------------------ maintenance
-    def replace(self, rows: DataFrame, target: str) -> None:
-        """Replace a partition by rows that may come from itself: they are written elsewhere first."""
-        place = fresh_dir(self.spark, "replacement")
+    def stored(self, rows: DataFrame, label: str) -> DataFrame:
+        """Write rows to the shared folder and read them back, apart from the tables they come from."""
+        place = fresh_dir(self.spark, label)
         rows.write.parquet(place)
-        self.spark.read.schema(rows.schema).parquet(place).write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(rows.schema).parquet(place)
+
+    def replace(self, rows: DataFrame, target: str) -> None:
+        """Replace a partition by rows that may come from itself."""
+        self.stored(rows, "replacement").write.mode("overwrite").parquet(target)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Settings every job of this library relies on. Timestamps carry no zone, so the
 #: session zone is pinned to UTC; AQE re-plans joins and coalesces small shuffles;
@@ -57,3 +59,20 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder."""
     return f"{shared_dir(spark)}/tributary/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A table of a few known rows, built as a constant of the plan.
+
+    It needs no job and no Python worker, and the optimizer drops unions and joins with an empty one.
+    """
+    fields = [field.strip().split(" ", 1) for field in schema.split(", ")]
+    if not rows:
+        return spark.sql("select " + ", ".join(f"cast(null as {kind}) as `{name}`" for name, kind in fields) + " where false")
+    values = [F.struct(*[F.lit(v).cast(kind).alias(name) for v, (name, kind) in zip(row, fields)]) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*values)))
+
+
+def column_names(schema: str) -> list[str]:
+    """The names in a schema written as 'name type, name type'."""
+    return [field.split()[0] for field in schema.split(", ")]

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import strip_unicode
-from tributary.session import fresh_dir
+from tributary.session import fresh_dir, small_table
+from tributary.sources.files import names_in
 from tributary.sources.sinks import CSV_READ_OPTIONS
 
 
@@ -32,7 +33,7 @@ def scan_csv(spark: SparkSession, path: str, columns: Sequence[str], max_columns
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], ", ".join(["source_path string", "file_row bigint", *[f"{c} string" for c in columns]]))
+        return small_table(spark, [], ", ".join(["source_path string", "file_row bigint", *[f"{c} string" for c in columns]]))
     # A file with line breaks in values is never split, so the ids of its rows follow one another.
     row = cells.select(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"), F.monotonically_increasing_id().alias("id"),
                        F.array(*cells.columns).alias("cells"))
@@ -66,3 +67,7 @@ class CsvFeeds:
         """One batch of a feed: raw columns, ``source_file`` and ``file_row``; a missing file or folder gives no rows."""
         folder = self.folders[batch_id].rstrip("/")
         return scan_csv(self.spark, f"{folder}/{feed}*.csv", columns).withColumnRenamed("source_path", "source_file")
+
+    def files(self, feed: str, batch_id: str) -> list[str]:
+        """Names of the files that one batch of a feed came in."""
+        return [name for name in names_in(self.spark, self.folders[batch_id]) if name.startswith(feed) and name.endswith(".csv")]

@@ -9,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.session import small_table
+
 #: Raw column names of each feed, in file order.
 CHANNEL_COLUMNS = ("Id", "Name", "Keywords", "Description", "Tags", "UserId")
 VIDEO_COLUMNS = ("Id", "Title", "Description", "Length", "ViewsCount", "Keywords", "LikesCount",
@@ -79,8 +81,8 @@ def batch_calendar(spark: SparkSession, folder: str) -> list[Batch]:
 
 def calendar_frame(spark: SparkSession, batches: list[Batch]) -> DataFrame:
     """The calendar as a small DataFrame (batch_id, batch_type, processed_at, batch_seq)."""
-    frame = spark.createDataFrame(
-        [(b.batch_id, b.batch_type, b.processed_at, b.seq) for b in batches],
+    frame = small_table(
+        spark, [(b.batch_id, b.batch_type, b.processed_at, b.seq) for b in batches],
         "batch_id string, batch_type string, processed_at timestamp_ntz, batch_seq int")
     return F.broadcast(frame) if len(batches) <= MAX_BROADCAST_BATCHES else frame
 
