@@ -72,3 +72,46 @@ def test_exchange_finds_alternating_classes():
         other = member.copy()
         other[word] = 1 - other[word]
         assert likelihood(pairs, other) <= likelihood(pairs, member) + 1e-6
+
+
+def test_scores_match_direct_sums_and_all_frequent_words_have_classes(corpus):
+    """The whole score of each text, word by word, from the classes and plain counts."""
+    docs = corpus("documents")
+    model, table = class_lm.train(docs.select("text"), clustered=50, classes=8, frequent_share=1e-4)
+    texts = [words(r.text) for r in docs.collect()]
+    count = Counter(w for t in texts for w in t)
+    names = {int(h): w for w, h in zip(count, next(class_lm.blocks(class_lm.pa.array([" ".join(count)]), class_lm.SPACED)).hashes())}
+    kind = {names[int(h)]: int(c) for h, c in zip(model.words, model.word_class)}
+    assert set(kind) == {w for w, n in count.items() if n >= 1e-4 * sum(count.values())} and len(kind) > 500
+    assert set(kind.values()) == set(range(8))
+    steps, sums = Counter(), Counter()
+    for t in texts:
+        path = [9, *[kind.get(w, 8) for w in t], 9]
+        steps.update(zip(path, path[1:]))
+        sums.update(path[1:-1])
+    before = Counter()
+    for (a, _), n in steps.items():
+        before[a] += n
+    rare = sum(w not in kind for w in count)
+
+    def direct(t):
+        path = [9, *[kind.get(w, 8) for w in t], 9]
+        moves = sum(math.log10((steps[a, b] + 0.5) / (before[a] + 5)) for a, b in zip(path, path[1:]))
+        return moves + sum(math.log10(count[w] / sums[kind[w]] if w in kind else (count[w] + 0.5) / (sums[8] + 0.5 * (rare + 1))) for w in t)
+
+    found = {r.doc.doc_id: r.score for r in class_lm.scored(docs, model, table).collect()}
+    for r in docs.collect():
+        assert math.isclose(found[r.doc_id], direct(words(r.text)), rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_further_words_join_the_class_of_their_like(spark):
+    """Made-up texts of two kinds of words by turns; only the most frequent four are clustered by exchange."""
+    rng = np.random.default_rng(0)
+    often = np.array([30, 28] + [3] * 18) / 112
+    texts = [(" ".join(f"{'ab'[i % 2]}{rng.choice(20, p=often)}" for i in range(30)),) for _ in range(300)]
+    model, _ = class_lm.train(spark.createDataFrame(texts, "text string"), clustered=4, classes=2)
+    names = [f"{x}{i}" for x in "ab" for i in range(20)]
+    hashes = next(class_lm.blocks(class_lm.pa.array([" ".join(names)]), class_lm.SPACED)).hashes()
+    kind = dict(zip(model.words.tolist(), model.word_class.tolist()))
+    found = [kind[int(h)] for h in hashes]
+    assert len(set(found[:20])) == len(set(found[20:])) == 1 and found[0] != found[20]

@@ -25,3 +25,8 @@ def test_odd_rows(spark, odd_docs):
     assert language_id.accepted(odd_docs, model, 0.0).count() == sum(r.p.language != "und" for r in found)
     nothing = language_id.train(docs.limit(0))
     assert odd_docs.select(language_id.predicted(F.col("text"), nothing, spark).alias("p")).where("p.language <> 'und'").count() == 0
+
+
+def test_other_columns_do_not_clash(spark, odd_docs):
+    docs = odd_docs.withColumns({"rows": F.lit(1), "grams": F.lit(2), "language": F.lit("zz"), "key": F.lit(3)})
+    assert language_id.train(docs).languages == language_id.train(odd_docs).languages == ["x"]

@@ -27,3 +27,9 @@ def test_odd_rows(spark, odd_docs):
     unlabelled = toxicity.train(docs, labels.limit(0))
     assert toxicity.scored(odd_docs, unlabelled).where("score = 0").count() == odd_docs.count()
     assert toxicity.scored(odd_docs.limit(0), model).count() == 0
+
+
+def test_other_columns_do_not_clash(spark, odd_docs):
+    docs = odd_docs.withColumns({"toxic": F.lit("no"), "rows": F.lit(1), "weight": F.lit(2)})
+    labels = spark.createDataFrame([(i, i % 2, "x") for i in range(6)], "doc_id bigint, toxic int, text string")
+    assert toxicity.train(docs, labels).base_rate == toxicity.train(odd_docs, labels).base_rate

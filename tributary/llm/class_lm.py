@@ -6,10 +6,11 @@ probability of the word's class after the previous class and of the word within
 * Word counts cover all training texts. Words that make up at least ``frequent_share`` of
   all tokens (at most 1 / ``frequent_share`` words, whatever the corpus) go to every task as a
   broadcast table; all other words of a text meet their counts in a join.
-* The ``clustered`` most frequent words are assigned to ``classes`` classes by exchange: each
-  word moves to the class that raises the likelihood of the corpus most, until none moves.
-  That runs on their bigram counts, (``clustered`` + 2)^2 numbers at most, gathered from all
-  training texts. All other words form one class, and so does the end mark.
+* All these frequent words are assigned to ``classes`` classes. For the ``clustered`` most frequent
+  ones that is done by exchange: each moves to the class that raises the likelihood of the corpus most, until none
+  moves. It runs on their bigram counts, (``clustered`` + 2)^2 numbers at most. Every further word then
+  moves to its best class by the classes that stand before and after it in all training texts; these counts
+  are summed and judged in Spark. The rest, rarer words form one class, and so does the end mark.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ class ClassModel:
     words: np.ndarray
     counts: np.ndarray
     word_class: np.ndarray  # of each frequent word
-    emission: np.ndarray  # of each clustered word; 0 for others
+    emission: np.ndarray  # log-share of each one among the words of its class
     transition: np.ndarray  # [class before, class]; the last two classes: other words, end
     tokens: int
     types: int
@@ -76,19 +77,18 @@ def with_ends(first: np.ndarray, values: np.ndarray, end: int) -> np.ndarray:
     return np.concatenate([[end], np.insert(values, first[1:], end)])
 
 
-def bigram_counts(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """How often each of the words, other words and the end mark follow each other."""
-    size = len(words) + 2
+def bigram_counts(texts: DataFrame, words: np.ndarray, kinds: np.ndarray, size: int) -> np.ndarray:
+    """How often the kinds of words follow each other: those of ``words``, other words, the end mark."""
     order = np.argsort(words)
-    shared = texts.sparkSession.sparkContext.broadcast((words[order], order))
+    shared = texts.sparkSession.sparkContext.broadcast((words[order], kinds[order]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, place = shared.value
+        known, kind = shared.value
         pairs = np.zeros(size * size, np.int64)
         for batch in batches:
             for block in blocks(batch.column(0), SPACED):
                 at, found = lookup(known, block.hashes())
-                ids = np.where(found, place[at] if len(place) else 0, size - 2)
+                ids = np.where(found, kind[at] if len(kind) else 0, size - 2)
                 ids = with_ends(block.first, ids, size - 1)
                 pairs += np.bincount(ids[:-1] * size + ids[1:], minlength=size * size)
         some = np.flatnonzero(pairs)
@@ -100,6 +100,54 @@ def bigram_counts(texts: DataFrame, words: np.ndarray) -> np.ndarray:
     return result.reshape(size, size)
 
 
+def best_classes(joint: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """What one neighbour adds to the log-likelihood of a word, for each class that the word may take.
+
+    Rows: the class after the word, then the class before it. ``joint`` counts pairs of classes,
+    the last two of which no word may take; ``sums`` counts the words of each class.
+    """
+    step = np.log((joint + 0.5) / (joint.sum(1, keepdims=True) + 0.5 * len(joint)))
+    free = len(joint) - 2
+    return np.concatenate([step[:free].T - np.log(np.maximum(sums[:free], 1)), step[:, :free]])
+
+
+def placed_words(texts: DataFrame, words: np.ndarray, kinds: np.ndarray, joint: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Classes of all ``words`` (sorted); those that have none yet get the likeliest one among their neighbours."""
+    size = len(joint)
+    shared = texts.sparkSession.sparkContext.broadcast((words, kinds, best_classes(joint, sums)))
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, kind, _ = shared.value
+        for batch in batches:
+            seen = [np.zeros(0, np.int64)]
+            for block in blocks(batch.column(0), SPACED):
+                at, found = lookup(known, block.hashes())
+                own = np.where(found, kind[at], size - 2)
+                steps = with_ends(block.first, own, size - 1)
+                open_ = np.flatnonzero(found & (own == size - 2))
+                place = open_ + 1 + block.text_of(open_)
+                seen += [at[open_] * 2 * size + steps[place + 1], at[open_] * 2 * size + size + steps[place - 1]]
+            pairs, n = np.unique(np.concatenate(seen), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = shared.value[2]
+        for batch in batches:
+            lists = batch.column("seen")
+            if len(lists):
+                rows, begins = lists.flatten(), (lists.offsets.to_numpy() - lists.offsets[0].as_py())[:-1]
+                total = np.add.reduceat(gains[rows.field("side").to_numpy()] * rows.field("n").to_numpy()[:, None], begins)
+                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(total.argmax(1))], names=["word", "class"])
+
+    counted = texts.mapInArrow(neighbours, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    # A word has at most one row for each class on either side.
+    sides = counted.groupBy(F.expr(f"pair div {2 * size}").alias("word")).agg(F.collect_list(F.struct((F.col("pair") % (2 * size)).alias("side"), "n")).alias("seen"))
+    found = sides.mapInArrow(choose, "word bigint, class bigint").toArrow()
+    result = kinds.copy()
+    result[found["word"].to_numpy()] = found["class"].to_numpy()
+    return result
+
+
 def entropy_terms(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
@@ -149,20 +197,23 @@ def train(texts: DataFrame, clustered: int = 1000, classes: int = 50, frequent_s
     types, words = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = counts.where(F.col("n") >= frequent_share * words).toArrow()
     word, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    order = np.argsort(word)
+    word, n = word[order], n[order]
     common = np.lexsort((word, -n))[:clustered]
-    pairs = bigram_counts(texts, word[common])
+    pairs = bigram_counts(texts, word[common], np.arange(len(common)), len(common) + 2)
     member = exchange_classes(pairs, classes)
-    one_hot = np.eye(member.max() + 1)[member]
-    joint = one_hot.T @ pairs @ one_hot
-    ends, other_types = int(pairs[:, -1].sum()), types - len(common)
-    transition = np.log10((joint + 0.5) / (joint.sum(1, keepdims=True) + 0.5 * len(joint)))
-    word_class, emission = np.full(len(word), member[-2]), np.zeros(len(word))
-    word_class[common] = member[:-2]
-    class_total = np.bincount(member[:-2], n[common], len(joint))
-    emission[common] = np.log10(n[common] / class_total[member[:-2]])
-    order = np.argsort(word)
-    other_total = words - int(n[common].sum()) + 0.5 * (other_types + 1)
-    model = ClassModel(word[order], n[order], word_class[order], emission[order], transition, words + ends, types + (ends > 0), other_total, ends)
+    size = int(member.max()) + 1
+    one_hot = np.eye(size, dtype=np.int64)[member]
+    joint, kinds = one_hot.T @ pairs @ one_hot, np.full(len(word), size - 2)
+    kinds[common] = member[:-2]
+    if len(common) < len(word):
+        kinds = placed_words(texts, word, kinds, joint, np.bincount(kinds, n, size))
+        joint = bigram_counts(texts, word, kinds, size)
+    ends, other_types = int(joint[:, -1].sum()), types - len(word)
+    transition = np.log10((joint + 0.5) / (joint.sum(1, keepdims=True) + 0.5 * size))
+    emission = np.log10(n / np.bincount(kinds, n, size)[kinds])
+    other_total = words - int(n.sum()) + 0.5 * (other_types + 1)
+    model = ClassModel(word, n, kinds, emission, transition, words + ends, types + (ends > 0), other_total, ends)
     return model, counts
 
 

@@ -118,11 +118,13 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndar
 def train(docs: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", sample_rows: int = 400,
           l1: float = 0.02, l2: float = 0.01, rate: float = 0.2, passes: int = 4) -> LanguageModel:
     """Learn from about ``sample_rows`` texts of each language; null texts and languages don't count."""
+    docs = docs.select(docs[f"`{text}`"].alias("text"), docs[f"`{language}`"].alias("language"), docs[f"`{key}`"].alias("key"))
+    text, language, key = "text", "language", "key"  # other columns of the input can't clash
     labelled = docs.where(F.col(text).rlike(r"\p{L}") & F.col(language).isNotNull())
     sizes = labelled.groupBy(language).agg(F.count("*").alias("rows"))
     # One row per language, fewer than the model's weights, which every task gets anyway.
     sample = labelled.join(F.broadcast(sizes), language).where(sampled(F.col(key), F.col("rows"), sample_rows))
-    table = sample.select(F.col(language).alias("language"), gram_counts(F.col(text)).alias("grams")).select("language", "grams.column", "grams.n").toArrow()
+    table = sample.select(language, gram_counts(F.col(text)).alias("grams")).select("language", "grams.column", "grams.n").toArrow()
     table = table.sort_by("language").to_pydict()
     languages = sorted(set(table["language"]))
     if not languages:

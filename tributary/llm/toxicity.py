@@ -115,6 +115,7 @@ def features(text: Column, lexicon: np.ndarray) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", sample_rows: int = 6000, trees: int = 15, depth: int = 3) -> ToxicityModel:
     """Learn from the labelled texts; null texts and labels don't count, repeated texts count once."""
+    docs = docs.select(docs[f"`{key}`"].alias(key), docs[f"`{text}`"].alias(text))  # other columns of the input can't clash
     marks = labels.where(F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias("toxic"))
     sizes = {r.toxic: r["count"] for r in docs.select(key).join(marks, key).groupBy("toxic").count().collect()}
     rate = sizes.get(1, 0) / max(sum(sizes.values()), 1)
