@@ -251,6 +251,13 @@ def silver_schema(entity: Entity) -> str:
     return ", ".join(f"{n} {t}" for n, t in (*entity.silver_types, *SILVER_STAMPS))
 
 
+def flag_values(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The outcomes of those rules of ``entity`` that judge a row by itself: no row is called a repeat."""
+    keyed = raw.withColumns({KEY: clean_string(F.col("Id")), DUPLICATE: F.lit(False)})
+    keyed = keyed.withColumns({"_s_" + c: strip_unicode(F.col(c)) for c in entity.parsed_inputs})
+    return keyed.withColumns(entity.parsed()).withColumns(entity.flags())
+
+
 def flag_rows(raw: DataFrame, entity: Entity, batch_col: str, order_cols: Sequence[str],
               row_id: str) -> DataFrame:
     """Evaluate every rule of ``entity`` on raw rows and attach ``_reject_reason``.

@@ -29,7 +29,7 @@ from tributary.operators.select import (
     ordered_split,
     semi_join,
 )
-from tributary.plans.entities import CHANNELS, COMMENTS, ENTITIES, VIDEOS, Entity, conform, flag_rows
+from tributary.plans.entities import CHANNELS, COMMENTS, ENTITIES, VIDEOS, Entity, conform, flag_rows, flag_values
 from tributary.session import fresh_dir
 from tributary.sources.feeds import (
     ROW_ID,
@@ -156,7 +156,7 @@ def video_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def video_missing_ids(spark: SparkSession, folder: str) -> DataFrame:
-    f = flagged_feed(spark, folder, VIDEOS)
+    f = flag_values(read_table(spark, folder, VIDEOS.feed_table), VIDEOS)
     return f.select("source_file", "file_row", F.col("_f_null_id").alias("id_missing"),
                     F.col("_f_null_channel").alias("channel_missing"))
 
@@ -170,7 +170,7 @@ def repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def video_unparsable_values(spark: SparkSession, folder: str) -> DataFrame:
-    f = flagged_feed(spark, folder, VIDEOS)
+    f = flag_values(read_table(spark, folder, VIDEOS.feed_table), VIDEOS)
     return f.select("source_file", "file_row", F.col("_f_bad_views").alias("views_bad"),
                     F.col("_f_bad_likes").alias("likes_bad"), F.col("_f_bad_dislikes").alias("dislikes_bad"),
                     F.col("_f_bad_length").alias("length_bad"), F.col("_f_bad_grab").alias("grab_bad"),
@@ -178,7 +178,7 @@ def video_unparsable_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def video_negative_values(spark: SparkSession, folder: str) -> DataFrame:
-    f = flagged_feed(spark, folder, VIDEOS)
+    f = flag_values(read_table(spark, folder, VIDEOS.feed_table), VIDEOS)
     return f.select("source_file", "file_row", F.col("_f_neg_views").alias("views_negative"),
                     F.col("_f_neg_likes").alias("likes_negative"),
                     F.col("_f_neg_dislikes").alias("dislikes_negative"),

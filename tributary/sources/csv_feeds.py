@@ -65,6 +65,8 @@ class CsvFeeds:
 
     def rows(self, feed: str, table: str, columns: Sequence[str], batch_id: str) -> DataFrame:
         """One batch of a feed: raw columns, ``source_file`` and ``file_row``; a missing file or folder gives no rows."""
+        if not self.files(feed, batch_id):
+            return small_table(self.spark, [], ", ".join([*[f"{c} string" for c in columns], "source_file string", "file_row bigint"]))
         folder = self.folders[batch_id].rstrip("/")
         return scan_csv(self.spark, f"{folder}/{feed}*.csv", columns).withColumnRenamed("source_path", "source_file")
 
