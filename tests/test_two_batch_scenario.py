@@ -19,7 +19,8 @@ from tributary.plans.entities import VIDEOS
 from tributary.plans.feed_queries import split_feed, staged_videos
 from tributary.plans.integrity import audit
 from tributary.plans.warehouse import Warehouse
-from tributary.streaming.feed_stream import streamed_comment_counts, streamed_reject_monitor
+from tributary.streaming import feed_stream
+from tributary.streaming.feed_stream import streamed_comment_counts, streamed_ingest, streamed_reject_monitor
 from tributary.sources.feeds import CHANNEL_COLUMNS, COMMENT_COLUMNS, VIDEO_COLUMNS
 
 B1, B2 = "b1", "b2"
@@ -191,3 +192,25 @@ def test_streams_see_each_batch_once(warehouse, spark):
     assert rates == {(B1, 5, 2, 0.4), (B2, 3, 1, 1 / 3)}
     counts = {tuple(r) for r in streamed_comment_counts(spark, warehouse.feeds.folder).collect()}
     assert counts == {("v1", 3), ("v9", 1), ("v2", 1)}
+    landed = {tuple(r) for r in streamed_ingest(spark, warehouse.feeds.folder).collect()}
+    assert landed == {(B1, "channels", 3, 2, 1), (B1, "videos", 5, 3, 2), (B1, "comments", 3, 3, 0),
+                      (B2, "channels", 4, 3, 1), (B2, "videos", 3, 2, 1), (B2, "comments", 3, 2, 1)}
+
+
+def test_a_stream_goes_on_after_a_failure(warehouse, spark, scratch):
+    seen, place = [], f"{scratch}/rows"
+
+    def handle(b, rows):
+        if b.batch_id == B2 and len(seen) == 1:
+            seen.append("failed")
+            raise RuntimeError("stopped half-way")
+        seen.append((b.batch_id, rows.count()))
+
+    for _ in feed_stream.arrivals(spark, warehouse.feeds.folder, [VIDEOS], warehouse.batches, place):
+        try:
+            feed_stream.process_arrived(spark, place, f"{scratch}/progress", warehouse.batches, handle)
+        except Exception as error:
+            assert "stopped half-way" in str(error)
+    for _ in range(2):
+        feed_stream.process_arrived(spark, place, f"{scratch}/progress", warehouse.batches, handle)
+    assert seen == [(B1, 5), "failed", (B2, 3)]

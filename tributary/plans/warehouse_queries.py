@@ -308,8 +308,12 @@ def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, valid and rejected rows per batch and entity after all batches."""
+    return judged_counts(warehouse_for(spark, folder))
+
+
+def judged_counts(wh: Warehouse) -> DataFrame:
     """Raw, valid and rejected rows per batch and entity, judged from the landed raw log."""
-    wh = warehouse_for(spark, folder)
     parts = []
     for e in ENTITIES:
         flagged = flag_rows(wh.bronze(e), e, "_batch_id", ["_source_path", "_row_seq"], "_row_id")
@@ -318,7 +322,7 @@ def silver_outcomes(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(F.col("_reject_reason") == "").alias("valid_count"),
             F.count_if(F.col("_reject_reason") != "").alias("rejected_count")).withColumn("entity", F.lit(e.name)))
     counts = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    grid = batch_entity_grid(spark, wh.batches, [e.name for e in ENTITIES])
+    grid = batch_entity_grid(wh.spark, wh.batches, [e.name for e in ENTITIES])
     out = grid.join(counts, ["batch_id", "entity"], "left")
     return out.select("batch_id", "entity", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                               for c in ("raw_count", "valid_count", "rejected_count")])
