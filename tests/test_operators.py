@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators import ledger
 from tributary.operators.keys import assign_dense_keys
-from tributary.operators.merge import upsert
+from tributary.operators.merge import current_rows, opened_versions, unknown_channel, with_validity
 from tributary.operators.quality import flag_repeats
 from tributary.operators.select import latest_per_key, null_last_desc_order, top_per_group
 
@@ -33,12 +33,24 @@ def test_dense_keys_equal_row_number(spark):
     assert sorted(got.collect()) == sorted(brute.collect())
 
 
-def test_upsert_overwrites_with_nulls_and_never_deletes(spark):
-    target = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
-    source = spark.createDataFrame([("b", None), ("c", "3")], "k string, v string")
-    assert sorted(upsert(target, source, "k").collect()) == [("a", "1"), ("b", None), ("c", "3")]
-    again = upsert(upsert(target, source, "k"), source, "k")
-    assert sorted(again.collect()) == [("a", "1"), ("b", None), ("c", "3")]
+def test_state_takes_later_rows_with_nulls_and_never_loses_keys(spark):
+    first, second = [("a", "1", 1), ("b", "2", 1)], [("b", None, 2), ("c", "3", 2)]
+    for rows in (first + second, second + first, first + second + second):
+        log = spark.createDataFrame(rows, "k string, v string, n int")
+        assert sorted(tuple(r)[:2] for r in current_rows(log, "k", ["n"]).select("k", "v").collect()) == [("a", "1"), ("b", None), ("c", "3")]
+
+
+def test_versions_open_on_tracked_changes_only(spark):
+    """Batches applied one after another: a change, NULL equal to NULL, a new key, nothing new."""
+    kinds = "channel_id string, name string, keywords string, tags string"
+    log = unknown_channel(spark, datetime(2024, 1, 1))
+    batches = [[("c", "x", None, None), ("d", "y", "k", "t")], [("c", "x", None, None), ("d", "y", None, "t")], [("d", "y", None, "t"), ("e", "z", "", "")]]
+    for i, rows in enumerate(batches, 1):
+        opened = opened_versions(log, spark.createDataFrame(rows, kinds), datetime(2024, 1, i))
+        log = log.unionByName(opened.withColumn("channel_sk", F.lit(i).cast("bigint")))
+    dim = {(r.channel_id, r.version): (r.effective_start.year, str(r.effective_end)[:10], r.is_current, r._updated_at.day) for r in with_validity(log).collect()}
+    assert dim == {("UNKNOWN", 1): (1900, "9999-12-31", True, 1), ("c", 1): (1900, "9999-12-31", True, 1), ("e", 1): (1900, "9999-12-31", True, 3),
+                   ("d", 1): (1900, "2024-01-02", False, 2), ("d", 2): (2024, "9999-12-31", True, 2)}
 
 
 def test_latest_treats_null_time_as_latest_and_later_load_wins_ties(spark):

@@ -7,15 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UNKNOWN_KEY = -1
-
-
-def dim_lookup(rows: DataFrame, dim: DataFrame, key: str, sk: str) -> DataFrame:
-    """Left equi-join to a dimension by business key; a miss or NULL key gives -1."""
-    lookup = dim.select(key, sk)
-    return (rows.join(lookup, key, "left")
-            .withColumn(sk, F.coalesce(F.col(sk), F.lit(UNKNOWN_KEY).cast("bigint"))))
-
 
 def point_in_time_lookup(rows: DataFrame, dim: DataFrame, key: str, ts: str, start: str, end: str,
                          carry: Sequence[str]) -> DataFrame:

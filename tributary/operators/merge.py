@@ -33,20 +33,10 @@ CHANNEL_DIM_COLUMNS = ("channel_sk", "channel_id", "name", "keywords", "tags", "
 VIDEO_ATTRIBUTES = ("title", "description", "category_id", "is_live_content", "channel_id")
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Insert new keys and overwrite every column of existing ones (NULLs included).
-
-    Never deletes. ``source`` must hold one row per key.
-    """
-    keys = source.select(key)
-    kept = target.join(keys, key, "left_anti")
-    return kept.unionByName(source.select(*target.columns))
-
-
 def current_rows(log: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The state that a log of upserts adds up to: each key's row with the greatest ``order``.
 
-    Equals applying ``upsert`` batch by batch. Select only the columns that are needed
+    A later row replaces all columns of an earlier one, NULLs included, and no key is ever lost. Select only the columns that are needed
     beforehand: all others stay out of the shuffle.
     """
     return latest_per_key(log, [key], F.struct(*order))

@@ -68,38 +68,3 @@ def split_messages(reason: Column) -> Column:
     """The individual messages of a reason, without separators, as an array."""
     trimmed = F.regexp_replace(reason, "; \\z", "")
     return F.split(trimmed, REASON_SEPARATOR)
-
-
-def valid_rows(flagged: DataFrame) -> DataFrame:
-    return flagged.where(F.col(REASON_COLUMN) == "")
-
-
-def rejected_rows(flagged: DataFrame) -> DataFrame:
-    return flagged.where(F.col(REASON_COLUMN) != "")
-
-
-def audit_counts(flagged: DataFrame, checks: Sequence[AuditedCheck], group_cols: Sequence[str]) -> DataFrame:
-    """One row per group and audited check: failed_records_count and a status.
-
-    All counts come from a single aggregation (one pass, partial aggregation),
-    then ``stack`` turns the wide row into one row per check. A row may count
-    under several checks. ``status`` is 'failed' when the count is above 0.
-    """
-    aggs = [F.count_if(F.col(c.flag)).alias(f"_n{i}") for i, c in enumerate(checks)]
-    wide = flagged.groupBy(*group_cols).agg(*aggs)
-    stack_args = ", ".join(
-        f"'{c.table_name}', '{c.column_name}', '{c.rule_type}', _n{i}" for i, c in enumerate(checks))
-    long = wide.selectExpr(
-        *group_cols,
-        f"stack({len(checks)}, {stack_args}) as (table_name, column_name, rule_type, failed_records_count)")
-    return long.withColumn(
-        "status", F.when(F.col("failed_records_count") > 0, "failed").otherwise("passed"))
-
-
-def reconcile_counts(flagged: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """raw_count, valid_count and rejected_count per group, so raw = valid + rejected."""
-    return flagged.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("raw_count"),
-        F.count_if(F.col(REASON_COLUMN) == "").alias("valid_count"),
-        F.count_if(F.col(REASON_COLUMN) != "").alias("rejected_count"),
-    )

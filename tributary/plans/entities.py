@@ -241,7 +241,6 @@ COMMENTS = Entity(
 )
 
 ENTITIES = (CHANNELS, VIDEOS, COMMENTS)
-ENTITY_BY_NAME = {e.name: e for e in ENTITIES}
 
 #: Lineage columns of silver rows.
 SILVER_STAMPS = (("_cleansed_at", "timestamp_ntz"), ("_batch_id", "string"))
