@@ -9,7 +9,7 @@ from tributary.sources.csv_feeds import CsvFeeds, scan_csv
 def landing(tmp_path):
     (tmp_path / "b1").mkdir()
     (tmp_path / "b1" / "videos-0.csv").write_text('Id, Title ,Views\nv1,"One, ""two""\r\nlines",NA\nv2,,\n')
-    (tmp_path / "b1" / "videos-1.csv").write_text('﻿Views,Extra,Id\n 7 ,x,v3\nnull,"",v4\n', encoding="utf-8")
+    (tmp_path / "b1" / "videos-1.csv").write_text('\ufeffViews,Extra,Id\n 7 ,x,v3\nnull,"",v4\n', encoding="utf-8")
     (tmp_path / "b1" / "comments-0.csv").write_text("Id\n")
     return str(tmp_path)
 

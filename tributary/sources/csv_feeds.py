@@ -44,7 +44,7 @@ def scan_csv(spark: SparkSession, path: str, columns: Sequence[str], max_columns
     header = rows.join(rows.groupBy("file").agg(F.min("id").alias("id")), ["file", "id"], "left_semi").select(
         "file", F.col("id").alias("first"),
         F.when(F.get("cells", F.lit(max_columns)).isNotNull(), too_wide).otherwise(
-            F.transform("cells", lambda c: strip_unicode(F.replace(c, F.lit("﻿"), F.lit(""))))).alias("names"))
+            F.transform("cells", lambda c: strip_unicode(F.replace(c, F.lit("\ufeff"), F.lit(""))))).alias("names"))
     rows = rows.join(header, "file").where("id > first")
 
     def cell(name: str) -> Column:
