@@ -21,6 +21,39 @@ def test_alignment():
     assert repeated_lines([1, 2], [1, 9, 2], [10] * 3, 20) == []
 
 
+def common_lines(a, b, words, min_words):
+    """By comparing every stretch of ``b`` with every stretch of ``a``."""
+    stretches = {tuple(a[i:k]) for i in range(len(a)) for k in range(i + 1, len(a) + 1)}
+    found = set()
+    for i in range(len(b)):
+        for k in range(i + 1, len(b) + 1):
+            if sum(words[i:k]) >= min_words and tuple(b[i:k]) in stretches:
+                found.update(range(i, k))
+    return sorted(found)
+
+
+def test_every_common_passage_is_found():
+    assert repeated_lines(list("abzba"), list("ba"), [12, 12], 20) == [0, 1]
+    rnd = random.Random(3)
+    for _ in range(3000):
+        size = {line: rnd.randint(1, 14) for line in "abcdefg"}
+        a, b = (rnd.choices("abcdefg", k=rnd.randint(0, 12)) for _ in range(2))
+        sizes = [size[line] for line in b]
+        assert repeated_lines(a, b, sizes, 20) == common_lines(a, b, sizes, 20)
+
+
+def test_documents_of_repeated_lines(spark):
+    """Each document against all earlier ones, with few different lines in every order."""
+    rnd = random.Random(4)
+    lines = {line: words(rnd, rnd.randint(2, 14)) for line in "abcdefgh"}
+    docs = [rnd.choices("abcdefgh", k=rnd.randint(0, 7)) for _ in range(60)]
+    table = spark.createDataFrame([(i, "\n".join(lines[x] for x in doc)) for i, doc in enumerate(docs)], "doc_id int, text string")
+    found = {r.doc_id: r.n_lines_cut for r in line_dedup.deduplicated_lines(table).select("doc.doc_id", "n_lines_cut").collect()}
+    for i, doc in enumerate(docs):
+        sizes = [len(lines[x].split()) for x in doc]
+        assert found[i] == len({j for earlier in docs[:i] for j in common_lines(earlier, doc, sizes, 20)})
+
+
 def test_shared_passages(spark):
     rnd = random.Random(5)
     passages = [[words(rnd, 30), words(rnd, 25)] for _ in range(4)]

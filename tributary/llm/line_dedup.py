@@ -1,21 +1,24 @@
 """Remove passages that a document shares, line by line, with an earlier document.
 
-Documents with a common line are found through line hashes: the first document that holds a
-line is paired with every later holder, so a line in n documents gives n - 1 pairs and even
-the most frequent line needs no limit. Runs of adjacent lines that just reach ``min_words``
-words are paired in the same way, as a passage may be repeated although each of its lines
-alone was first seen elsewhere. Each pair is aligned with patience diff: lines that
-are unique in both documents and come in the same order tie the two together, and the
-stretches between them are aligned the same way. Common blocks of at least ``min_words``
-words are deleted from the later document. The first holder of a line never loses it, so
-every passage stays somewhere.
+A passage is a run of adjacent lines of at least ``min_words`` words. Documents that share one are
+found through the hashes of their shortest such runs (a long line is one by itself): the first
+document that holds a run is paired with every later holder, so a run in n documents gives n - 1
+pairs and even the most frequent passage needs no limit. Short lines on their own pair nothing.
+
+Each pair is aligned with patience diff: lines that are unique in both documents and come in the
+same order tie the two together, and the stretches between them are aligned the same way. Common
+blocks of at least ``min_words`` words are deleted from the later document. Passages that the
+alignment can't tie, as they moved or their lines occur more than once, are looked up run by run. The first
+holder of a run never loses it for that run's sake, so every passage stays somewhere.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -69,31 +72,38 @@ def matches(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(found, key=lambda pair: pair[1])
 
 
-def repeated_lines(a: list[int], b: list[int], words: list[int], min_words: int) -> list[int]:
-    """Indexes of the lines of ``b`` in common blocks of at least ``min_words`` words.
+def shortest_runs(words: list[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """The shortest runs (first line, end) that reach ``min_words``, from each line on and up to each line.
 
-    What an alignment leaves over is aligned again, so passages in another order and
-    repeated passages are found too.
+    Every line of a block of that size lies in such a run within the block.
     """
-    known, cut = set(a), []
-    left = [j for j, line in enumerate(b) if line in known]
-    while left:
-        pairs = matches(a, [b[j] for j in left])
-        if not pairs:
-            break
-        block, size, last = [], 0, None
-        for i, at in [*pairs, (None, None)]:
-            j = None if at is None else left[at]
-            if last is None or (i, j) != (last[0] + 1, last[1] + 1):
-                if size >= min_words:
-                    cut += block
-                block, size = [], 0
-            if j is not None:
-                block.append(j)
-                size += words[j]
-                last = (i, j)
-        gone = {at for _, at in pairs}
-        left = [j for at, j in enumerate(left) if at not in gone]
+    total = list(accumulate(words, initial=0))
+    for i in range(len(words)):
+        if (end := bisect_left(total, total[i] + min_words)) < len(total):
+            yield i, end
+        if (first := bisect_right(total, total[i + 1] - min_words) - 1) >= 0:
+            yield first, i + 1
+
+
+def repeated_lines(a: list[int], b: list[int], words: list[int], min_words: int) -> list[int]:
+    """Indexes of the lines of ``b`` in common blocks of at least ``min_words`` words."""
+    cut, block, size, last = set(), [], 0, None
+    for i, j in [*matches(a, b), (None, None)]:
+        if last is None or (i, j) != (last[0] + 1, last[1] + 1):
+            if size >= min_words:
+                cut.update(block)
+            block, size = [], 0
+        if j is not None:
+            block.append(j)
+            size += words[j]
+            last = (i, j)
+    known = set(a)
+    if any(line in known and j not in cut for j, line in enumerate(b)):
+        sizes = dict(zip(b, words))
+        runs = {tuple(a[i:end]) for i, end in shortest_runs([sizes.get(line, 0) for line in a], min_words)}
+        for j, end in shortest_runs(words, min_words):
+            if tuple(b[j:end]) in runs:
+                cut.update(range(j, end))
     return sorted(cut)
 
 
@@ -124,10 +134,7 @@ def lines_of(text: Column) -> Column:
 
 
 def runs_of(hashes: Column, words: Column, min_words: int) -> Column:
-    """Hashes of the shortest runs of two or more lines that reach ``min_words``, from each line on and up to each line.
-
-    Every line of a common block of that size lies in a run within the block.
-    """
+    """Hashes of the ``shortest_runs`` of each document."""
 
     @arrow_udf("array<bigint>")
     def run(hashes: pa.Array, words: pa.Array) -> pa.Array:
@@ -141,7 +148,7 @@ def runs_of(hashes: Column, words: Column, min_words: int) -> Column:
         first = np.concatenate([at, np.searchsorted(total, total[1:] - min_words, side="right") - 1])
         end = np.concatenate([np.searchsorted(total, total[:-1] + min_words), at + 1])
         holder = np.concatenate([holder, holder])
-        found = np.flatnonzero((first >= bounds[holder]) & (end <= bounds[holder + 1]) & (end - first > 1))
+        found = np.flatnonzero((first >= bounds[holder]) & (end <= bounds[holder + 1]))
         found = found[np.argsort(holder[found], kind="stable")]
         first, end = first[found], end[found]
         offsets = np.concatenate([[0], np.cumsum(np.bincount(holder[found], minlength=len(sizes)))])
@@ -153,7 +160,7 @@ def runs_of(hashes: Column, words: Column, min_words: int) -> Column:
 def lines_to_cut(lines: DataFrame, min_words: int) -> DataFrame:
     """For documents (row_id, place, lines), the lines to delete: (row_id, cut)."""
     runs = runs_of(F.col("lines.hash"), F.col("lines.words"), min_words)
-    each = lines.select("place", F.explode(F.array_distinct(F.concat("lines.hash", runs))).alias("hash"))
+    each = lines.select("place", F.explode(F.array_distinct(runs)).alias("hash"))
     first = each.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
     pairs = each.join(first, "hash").where("place > first").select("place", "first").distinct()
     earlier = lines.select(F.col("place").alias("first"), F.col("lines.hash").alias("a"))
