@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.plans.entities import COMMENTS, VIDEOS
+from tributary.plans.gold import latest_snapshots
 from tributary.plans.maintenance import correct_batch, erase_author, repair_late_facts
 from tributary.plans.warehouse import Warehouse
 from tributary.sources.feeds import Batch
@@ -53,6 +54,11 @@ def contents(wh, keys=False):
     return {name: sorted(str([r[c] for c in rows.columns if c not in hidden]) for r in rows.collect()) for name, rows in wh.tables().items()}
 
 
+def assert_latest_snapshots(wh):
+    for b in wh.batches:
+        assert sorted(map(str, wh.snapshots(b).collect())) == sorted(map(str, latest_snapshots(wh.facts(b)).collect()))
+
+
 def test_late_channel_is_bound_once(warehouse):
     before = {(r._batch_id, r.video_id): r for r in warehouse.facts().collect()}
     totals = warehouse.mart("mart_kpi_summary").collect()
@@ -63,6 +69,7 @@ def test_late_channel_is_bound_once(warehouse):
     assert {k: r for k, r in after.items() if k != ("b1", "v2")} == {k: r for k, r in before.items() if k != ("b1", "v2")}
     assert warehouse.mart("mart_kpi_summary").collect() == totals
     assert repair_late_facts(warehouse).count() == 0
+    assert_latest_snapshots(warehouse)
 
 
 def test_erased_author_leaves_no_trace(warehouse, spark):
@@ -85,6 +92,7 @@ def test_corrected_batch_equals_a_fresh_load(warehouse, spark, scratch):
     fresh = Warehouse(spark, f"{scratch}/fresh", f"{scratch}/corrected", BATCHES, compact_every=2)
     fresh.run()
     correct_batch(warehouse, BATCHES[1], f"{scratch}/corrected")
+    assert_latest_snapshots(warehouse)
     once = contents(warehouse, keys=True)
     assert contents(warehouse) == contents(fresh)
     assert {r.video_id: r.likes_count for r in warehouse.facts().where("_batch_id = 'b2'").collect()} == {"v2": 7}

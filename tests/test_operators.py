@@ -19,8 +19,9 @@ def test_repeats_match_a_window_with_hot_keys_and_copies(spark):
     rows += [("b1", "x", "f2", 1, 1000), ("b1", "x", "f1", 9, 1001), ("b2", "x", "f1", 1, 1002),
              ("b1", None, "f1", 1, 1003), ("b1", None, "f1", 2, 1004)]
     df = spark.createDataFrame(rows, "batch string, k string, f string, r long, rid long")
-    got = {row.rid: row._is_duplicate for row in
-           flag_repeats(df, ["batch"], "k", ["f", "r"], "rid").collect()}
+    flagged = flag_repeats(df, ["batch"], "k", ["f", "r"], "rid")
+    assert "hashpartitioning" not in flagged._jdf.queryExecution().toString()  # the rows stay where they are
+    got = {row.rid: row._is_duplicate for row in flagged.collect()}
     w = Window.partitionBy("batch", "k").orderBy("f", "r", "rid")
     brute = df.withColumn("d", F.when(F.col("k").isNull(), False).otherwise(F.row_number().over(w) > 1))
     assert got == {row.rid: row.d for row in brute.collect()}

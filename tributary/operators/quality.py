@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import written
+
 REASON_SEPARATOR = "; "
 REASON_COLUMN = "_reject_reason"
 
@@ -41,18 +43,17 @@ def flag_repeats(df: DataFrame, partition_cols: Sequence[str], key: str, order_c
     """Flag every row whose non-NULL ``key`` already occurred earlier in its partition.
 
     "Earlier" follows ``order_cols``; exact copies are told apart by ``row_id``, a
-    column unique per physical row. Instead of a window over (partition, key),
-    which would sort a hot key's rows in one task, the first occurrence of each
-    key is found with an aggregate (combined map-side, so hot keys cost one row
-    per task) and joined back, for keys that occur more than once; AQE's skew-join handling splits a hot key's rows
-    on the probe side. NULL keys are never repeats.
+    column unique per physical row. A first pass over keys and positions alone finds the keys
+    that occur more than once, combined map-side so that a hot key costs one row per task, and
+    writes them to the shared folder. The planner then knows their size: as long as they are few, they are
+    broadcast and the wide rows stay where they are. NULL keys are never repeats.
     """
     position = F.struct(*[F.col(c) for c in order_cols], F.col(row_id))
     firsts = (df.where(F.col(key).isNotNull())
               .groupBy(*partition_cols, key)
               .agg(F.min(position).alias("_first_position"), F.count(F.lit(1)).alias("_times"))
               .where("_times > 1").drop("_times"))
-    joined = df.join(firsts, [*partition_cols, key], "left")
+    joined = df.join(written(firsts, "repeated-keys"), [*partition_cols, key], "left")
     repeat = F.coalesce(position != F.col("_first_position"), F.lit(False))
     return joined.withColumn(name, repeat).drop("_first_position")
 

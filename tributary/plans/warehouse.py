@@ -13,7 +13,8 @@ work out what the log adds up to. Below a warehouse root and its current generat
   and rule audit; ``metadata/pipeline_events``: the run ledger, appended one event at a time.
 * ``gold/channel_versions``: the versions that each batch opens, which add up to the channel dimension;
   ``gold/video_keys``: the keys of new videos, which with the latest video rows make the video dimension;
-  ``gold/fact_video_stats``: snapshot facts; ``gold/mart_*``: the marts as they stood after each batch.
+  ``gold/fact_video_stats``: snapshot facts, with each video's latest one in ``gold/snapshot_base`` after
+  every ``compact_every``-th batch; ``gold/mart_*``: the marts as they stood after each batch.
 
 A step of a batch reads what earlier batches wrote and overwrites only the batch's own
 partitions, so a failed step can simply be run again, and replaying a batch reproduces exactly the
@@ -53,7 +54,7 @@ from tributary.operators.merge import (
 from tributary.operators.quality import REASON_COLUMN
 from tributary.plans import gold
 from tributary.plans.entities import CHANNELS, COMMENTS, ENTITIES, VIDEOS, Entity, conform, flag_rows, silver_schema
-from tributary.session import column_names, fresh_dir, small_table
+from tributary.session import column_names, small_table, written
 from tributary.sources import files
 from tributary.sources.csv_feeds import CsvFeeds
 from tributary.sources.feeds import Batch, TableFeeds, batch_calendar
@@ -149,12 +150,16 @@ class Warehouse:
         wanted = list(columns) if columns else column_names(silver_schema(entity))
         return self._resolved(entity, self.upto(b), wanted).where(~F.coalesce("_deleted", F.lit(False))).select(wanted)
 
+    def _newest_base(self, batches: list[Batch], *parts: str) -> Batch | None:
+        """The last of ``batches`` after which a table was written whole."""
+        compacted = [b for b in batches if b.seq % self.compact_every == 0]
+        return next((b for b in reversed(compacted) if files.is_written(self.spark, self.batch_dir(b.batch_id, *parts))), None)
+
     def _resolved(self, entity: Entity, batches: list[Batch], columns: Sequence[str]) -> DataFrame:
         """The latest row of each key over ``batches``, deleted ones included."""
         order = ["_cleansed_at", "_batch_id"]
         needed = list(dict.fromkeys([entity.key, *columns, *order, "_deleted"]))
-        compacted = [b for b in batches if b.seq % self.compact_every == 0]
-        base = next((b for b in reversed(compacted) if files.is_written(self.spark, self.batch_dir(b.batch_id, "silver_base", entity.name))), None)
+        base = self._newest_base(batches, "silver_base", entity.name)
         rows = self.log(accepted_schema(entity), "silver", entity.name, batches=[b for b in batches if base is None or b.seq > base.seq]).select(needed)
         if base is not None:
             whole = self.log(accepted_schema(entity) + ", _row_batch string", "silver_base", entity.name, batches=[base])
@@ -194,6 +199,27 @@ class Warehouse:
         """Snapshot facts of all batches up to and including ``upto``."""
         return self.log(gold.FACT_SCHEMA, "gold", "fact_video_stats", batches=self.upto(upto))
 
+    def snapshots(self, b: Batch | None = None) -> DataFrame:
+        """Each video's latest snapshot fact after batch ``b`` (default: the last batch)."""
+        return gold.latest_snapshots(self._snapshot_candidates(self.upto(b)))
+
+    def _snapshot_candidates(self, batches: list[Batch]) -> DataFrame:
+        """Facts among which the latest of every video are: those of the newest base and of the batches after it."""
+        base = self._newest_base(batches, "gold", "snapshot_base")
+        rows = self.log(gold.FACT_SCHEMA, "gold", "fact_video_stats", batches=[b for b in batches if base is None or b.seq > base.seq])
+        if base is None:
+            return rows
+        whole = self.log(gold.FACT_SCHEMA + ", _row_batch string", "gold", "snapshot_base", batches=[base])
+        return rows.unionByName(whole.drop("_batch_id").withColumnRenamed("_row_batch", "_batch_id"))
+
+    def compact_snapshots(self, b: Batch) -> None:
+        """Write the latest facts after ``b``, if a base is due then; the bases before it must be right."""
+        if b.seq % self.compact_every == 0:
+            # The batch's own base must not be read while it is replaced.
+            new = self.log(gold.FACT_SCHEMA, "gold", "fact_video_stats", batches=[b])
+            latest = gold.latest_snapshots(self._snapshot_candidates(self.before(b)).unionByName(new))
+            latest.withColumnRenamed("_batch_id", "_row_batch").write.mode("overwrite").parquet(self.batch_dir(b.batch_id, "gold", "snapshot_base"))
+
     def mart_history(self, name: str) -> DataFrame:
         """A mart as it stood after each batch, named in ``_batch_id``."""
         return self.log(gold.MART_SCHEMAS[name], "gold", name)
@@ -419,6 +445,7 @@ class Warehouse:
         seen = Observation(f"facts_{uuid.uuid4().hex[:8]}")
         facts.drop("_batch_id").observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
             self.batch_dir(b.batch_id, "gold", "fact_video_stats"))
+        self.compact_snapshots(b)
         return int(seen.get["n"])
 
     def current_videos(self, b: Batch | None = None) -> DataFrame:
@@ -426,8 +453,8 @@ class Warehouse:
         return self.silver(VIDEOS, b, ["video_id", "title", "category_id", "length"])
 
     def refresh_marts(self, b: Batch) -> None:
-        """Discard and recompute the three marts over all facts up to ``b``."""
-        latest = gold.latest_snapshots(self.facts(b)).persist(StorageLevel.MEMORY_AND_DISK)
+        """Discard and recompute the three marts over the latest snapshots after ``b``."""
+        latest = self.snapshots(b).persist(StorageLevel.MEMORY_AND_DISK)
         versions = self.channel_versions(self.upto(b))
         marts = {
             "mart_channel_performance": gold.channel_performance(latest, versions, b.processed_at),
@@ -439,12 +466,6 @@ class Warehouse:
         latest.unpersist()
 
     # ------------------------------------------------------------ maintenance
-    def stored(self, rows: DataFrame, label: str) -> DataFrame:
-        """Write rows to the shared folder and read them back, apart from the tables they come from."""
-        place = fresh_dir(self.spark, label)
-        rows.write.parquet(place)
-        return self.spark.read.schema(rows.schema).parquet(place)
-
     def replace(self, rows: DataFrame, target: str) -> None:
         """Replace a partition by rows that may come from itself."""
-        self.stored(rows, "replacement").write.mode("overwrite").parquet(target)
+        written(rows, "replacement").write.mode("overwrite").parquet(target)

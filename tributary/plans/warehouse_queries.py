@@ -184,13 +184,13 @@ def fact_channel_binding(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_video_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_for(spark, folder)
-    latest = gold.latest_snapshots(wh.facts())
+    latest = wh.snapshots()
     return latest.select("video_id", F.col("_batch_id").alias("batch_id"), "grab_date", "views_count")
 
 
 def top_video_per_category(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_for(spark, folder)
-    latest = gold.latest_snapshots(wh.facts())
+    latest = wh.snapshots()
     top = gold.top_videos(latest, wh.current_videos())
     return top.select("category_id", "video_id", "views_count", "title")
 
@@ -198,7 +198,7 @@ def top_video_per_category(spark: SparkSession, folder: str) -> DataFrame:
 def widened_latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Latest snapshots with current video attributes, bound channel version and current length."""
     wh = warehouse_for(spark, folder)
-    latest = gold.latest_snapshots(wh.facts())
+    latest = wh.snapshots()
     versions = wh.dim_channels().select("channel_sk", F.col("channel_id").alias("_cid"),
                                         F.col("name").alias("channel_name"))
     videos_now = wh.current_videos()

@@ -61,6 +61,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tributary/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to a new folder below the shared folder and read them back: computed once, of known size."""
+    place = fresh_dir(rows.sparkSession, label)
+    rows.write.parquet(place)
+    return rows.sparkSession.read.schema(rows.schema).parquet(place)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A table of a few known rows, built as a constant of the plan.
 
