@@ -39,9 +39,7 @@ def feed(spark, folder, table, columns, rows):
     spark.createDataFrame(full, schema).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
 
 
-@pytest.fixture(scope="module")
-def warehouse(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("feeds"))
+def write_feeds(spark, folder):
     spark.createDataFrame(
         [(B1, "initial", datetime(2020, 1, 10), "landing/b1"), (B2, "incremental", datetime(2020, 2, 10), "landing/b2")],
         "batch_id string, batch_type string, processed_at timestamp_ntz, source_dir string",
@@ -67,6 +65,12 @@ def warehouse(spark, tmp_path_factory):
     feed(spark, folder, "comment_feed", COMMENT_COLUMNS, [
         (B1, {"Id": "m1", "VideoId": "v1"}), (B1, {"Id": "m2", "VideoId": "v1"}), (B1, {"Id": "m3", "VideoId": "v9"}),
         (B2, {"Id": "m4", "VideoId": "v1"}), (B2, {"Id": "m5", "VideoId": "v2"}), (B2, {"Id": "m6", "VideoId": ""})])
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("feeds"))
+    write_feeds(spark, folder)
     wh = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), folder)
     wh.run()
     return wh
