@@ -46,16 +46,10 @@ def ratio_of_sums(numerator: Column, denominator: Column) -> Column:
     return round_half_up(F.when(den != 0, F.try_divide(num, den)), RATE_TYPE)
 
 
-def mean_rate(rate: Column) -> Column:
-    """Mean of non-NULL decimal(10,4) rates, rounded once to 4 places (an aggregate).
+def mean_of_sum(total: Column, count: Column, type_name: str) -> Column:
+    """total / count of a decimal sum with up to 4 places, rounded once to ``type_name``; NULL at count zero.
 
-    The input is widened to 16 places so that the average keeps 20 before the
-    final rounding, avoiding a double rounding at 8 places.
+    The quotient keeps 17 places, so that no rounding happens twice for counts below 10^12.
     """
-    return round_half_up(F.avg(rate.cast("decimal(22,16)")), RATE_TYPE)
-
-
-def mean_decimal(value: Column, scale: int = 2, precision: int = 12) -> Column:
-    """Mean of decimals rounded once to ``scale`` places (an aggregate)."""
-    wide = f"decimal({min(38, precision + 14)},{scale + 14})"
-    return round_half_up(F.avg(value.cast(wide)), f"decimal({precision},{scale})")
+    n = count.cast("decimal(12,0)")
+    return round_half_up(F.when(n != 0, F.try_divide(total.cast("decimal(24,4)"), n)), type_name)

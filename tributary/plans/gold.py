@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tributary.functions.money import (
     DEFAULT_REVENUE_PER_VIEW,
+    RATE_TYPE,
     engagement_rate,
-    mean_decimal,
-    mean_rate,
+    mean_of_sum,
     ratio_of_sums,
     virtual_revenue,
 )
@@ -42,6 +42,12 @@ MART_SCHEMAS = {
                         "updated_at timestamp_ntz",
 }
 
+#: The sums behind the marts, kept after each batch: per channel version, and per category with its most viewed video.
+CHANNEL_TOTALS_SCHEMA = ("channel_sk bigint, videos bigint, views bigint, likes bigint, dislikes bigint, comments bigint, "
+                         "priced bigint, revenue decimal(25,2), rated bigint, rates decimal(20,4)")
+CATEGORY_TOTALS_SCHEMA = ("category_id string, videos bigint, views bigint, likes bigint, lengths decimal(22,2), "
+                          "top struct<neg_views:bigint,video_id:string,title:string>")
+
 
 def comment_counts(comment_state: DataFrame) -> DataFrame:
     """Current comments per video id, orphans and the NULL id included."""
@@ -85,19 +91,46 @@ def latest_snapshots(facts: DataFrame) -> DataFrame:
     return latest_per_key(facts, ["video_id"], null_last_desc_order("grab_date", "fact_key"))
 
 
-def channel_performance(latest: DataFrame, dim_channels: DataFrame, updated_at: datetime) -> DataFrame:
+def added_up(parts: DataFrame, key: str) -> DataFrame:
+    """Totals per ``key`` of contributions and earlier totals; groups that no video is left in are dropped."""
+    sums = [F.sum(c).cast(kind).alias(c) for c, kind in parts.dtypes if c != key]
+    return parts.groupBy(key).agg(*sums).where("videos > 0")
+
+
+def channel_parts(snapshots: DataFrame) -> DataFrame:
+    """What each snapshot adds to the totals of its channel version, or takes away where ``_sign`` is -1."""
+    sign = F.col("_sign")
+    counters = [(sign * F.col(f"{c}_count")).cast("bigint").alias(c) for c in ("views", "likes", "dislikes", "comments")]
+    known = lambda c: F.when(F.col(c).isNotNull(), sign).otherwise(0).cast("bigint")
+    amount = lambda c, kind: F.coalesce(sign * F.col(c), F.lit(0)).cast(kind)
+    return snapshots.select("channel_sk", sign.cast("bigint").alias("videos"), *counters,
+                            known("virtual_revenue").alias("priced"), amount("virtual_revenue", "decimal(25,2)").alias("revenue"),
+                            known("engagement_rate").alias("rated"), amount("engagement_rate", "decimal(20,4)").alias("rates"))
+
+
+def category_parts(snapshots: DataFrame) -> DataFrame:
+    """What each snapshot, with its video's category and length, adds to its category or takes away."""
+    sign = F.col("_sign")
+    return snapshots.select("category_id", sign.cast("bigint").alias("videos"), (sign * F.col("views_count")).cast("bigint").alias("views"),
+                            (sign * F.col("likes_count")).cast("bigint").alias("likes"),
+                            (sign * F.coalesce(F.col("length"), F.lit(0))).cast("decimal(22,2)").alias("lengths"))
+
+
+def best_videos(snapshots: DataFrame) -> DataFrame:
+    """The most viewed video of each category as ``top`` (fewer views sort later; ties to the smallest video id)."""
+    return snapshots.groupBy("category_id").agg(F.min(F.struct(
+        (-F.col("views_count")).alias("neg_views"), "video_id", "title")).alias("top"))
+
+
+def channel_performance(totals: DataFrame, dim_channels: DataFrame, updated_at: datetime) -> DataFrame:
     """Per channel of the bound versions: totals over its videos' latest snapshots."""
-    versions = dim_channels.select("channel_sk", F.col("channel_id").alias("_cid"), F.col("name").alias("_name"))
-    joined = latest.join(versions, "channel_sk", "inner")
-    return joined.groupBy(F.col("_cid").alias("channel_id")).agg(
+    versions = dim_channels.select("channel_sk", "channel_id", F.col("name").alias("_name"))
+    return totals.join(versions, "channel_sk", "inner").groupBy("channel_id").agg(
         F.max("_name").alias("channel_name"),
-        F.count(F.lit(1)).cast("int").alias("total_videos"),
-        F.sum("views_count").cast("bigint").alias("total_views"),
-        F.sum("likes_count").cast("bigint").alias("total_likes"),
-        F.sum("dislikes_count").cast("bigint").alias("total_dislikes"),
-        F.sum("comments_count").cast("bigint").alias("total_comments"),
-        F.sum("virtual_revenue").cast("decimal(15,2)").alias("estimated_revenue"),
-        mean_rate(F.col("engagement_rate")).alias("average_engagement_rate"),
+        F.sum("videos").cast("int").alias("total_videos"),
+        *[F.sum(c).cast("bigint").alias(f"total_{c}") for c in ("views", "likes", "dislikes", "comments")],
+        F.when(F.sum("priced") > 0, F.sum("revenue")).cast("decimal(15,2)").alias("estimated_revenue"),
+        mean_of_sum(F.sum("rates"), F.sum("rated"), RATE_TYPE).alias("average_engagement_rate"),
     ).withColumn("updated_at", F.lit(updated_at).cast("timestamp_ntz"))
 
 
@@ -113,33 +146,22 @@ def top_videos(latest: DataFrame, videos_now: DataFrame) -> DataFrame:
     return top.withColumn("title", F.coalesce(F.col("title"), F.lit("N/A")))
 
 
-def category_insights(latest: DataFrame, videos_now: DataFrame, updated_at: datetime) -> DataFrame:
+def category_insights(totals: DataFrame, updated_at: datetime) -> DataFrame:
     """Per current category: totals over latest snapshots, mean length and the top title."""
-    rows = category_rows(latest, videos_now)
-    best = F.min(F.struct((-F.col("views_count")).alias("_neg"), F.col("video_id").alias("_vid"),
-                          F.col("title").alias("_title")))
-    return rows.groupBy("category_id").agg(
-        F.count(F.lit(1)).cast("int").alias("total_videos"),
-        F.sum("views_count").cast("bigint").alias("total_views"),
-        F.sum("likes_count").cast("bigint").alias("total_likes"),
-        mean_decimal(F.coalesce(F.col("length"), F.lit(0).cast("decimal(12,2)"))).alias("average_length"),
-        best.alias("_best"),
-    ).select("category_id", "total_videos", "total_views", "total_likes", "average_length",
-             F.coalesce(F.col("_best._title"), F.lit("N/A")).alias("top_video_title"),
-             F.lit(updated_at).cast("timestamp_ntz").alias("updated_at"))
-
-
-def kpi_summary(latest: DataFrame, dim_channels: DataFrame, dim_videos: DataFrame,
-                updated_at: datetime) -> DataFrame:
-    """The one-row KPI summary: member counts from the dimensions, totals over latest snapshots."""
-    channels = (dim_channels.where(F.col("channel_id") != UNKNOWN_ID)
-                .agg(F.count_distinct("channel_id").alias("total_channels")))
-    videos = (dim_videos.where(F.col("video_id") != UNKNOWN_ID)
-              .agg(F.count_distinct("video_id").alias("total_videos")))
-    sums = latest.agg(
-        F.sum("views_count").alias("_views"), F.sum("likes_count").alias("_likes"),
-        F.sum("dislikes_count").alias("_dislikes"), F.sum("comments_count").alias("_comments"),
-        F.sum("virtual_revenue").alias("_revenue"))
+    return totals.select("category_id", F.col("videos").cast("int").alias("total_videos"), F.col("views").alias("total_views"),
+                         F.col("likes").alias("total_likes"), mean_of_sum(F.col("lengths"), F.col("videos"), "decimal(12,2)").alias("average_length"),
+                         F.coalesce(F.col("top.title"), F.lit("N/A")).alias("top_video_title"),
+                         F.lit(updated_at).cast("timestamp_ntz").alias("updated_at"))
+
+
+def kpi_summary(totals: DataFrame, versions: DataFrame, video_keys: DataFrame, updated_at: datetime) -> DataFrame:
+    """The one-row KPI summary: members counted by their first versions and keys, totals over latest snapshots.
+
+    ``totals`` are those of the channel versions, as every snapshot counts for one of them.
+    """
+    channels = versions.agg(F.count_if((F.col("version") == 1) & (F.col("channel_id") != UNKNOWN_ID)).alias("total_channels"))
+    videos = video_keys.agg(F.count_if(F.col("video_id") != UNKNOWN_ID).alias("total_videos"))
+    sums = totals.agg(*[F.sum(c).alias(f"_{c}") for c in ("views", "likes", "dislikes", "comments", "priced", "revenue")])
     one = F.lit(1)
     joined = (channels.withColumn("kpi_id", one)
               .join(videos.withColumn("kpi_id", one), "kpi_id")
@@ -152,6 +174,6 @@ def kpi_summary(latest: DataFrame, dim_channels: DataFrame, dim_videos: DataFram
         F.col("_views").cast("bigint").alias("total_views"),
         F.col("_likes").cast("bigint").alias("total_likes"),
         F.col("_comments").cast("bigint").alias("total_comments"),
-        F.col("_revenue").cast("decimal(15,2)").alias("total_virtual_revenue"),
+        F.when(F.col("_priced") > 0, F.col("_revenue")).cast("decimal(15,2)").alias("total_virtual_revenue"),
         ratio_of_sums(interactions, F.col("_views")).alias("overall_engagement_rate"),
         F.lit(updated_at).cast("timestamp_ntz").alias("updated_at"))

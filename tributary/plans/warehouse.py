@@ -14,7 +14,8 @@ work out what the log adds up to. Below a warehouse root and its current generat
 * ``gold/channel_versions``: the versions that each batch opens, which add up to the channel dimension;
   ``gold/video_keys``: the keys of new videos, which with the latest video rows make the video dimension;
   ``gold/fact_video_stats``: snapshot facts, with each video's latest one in ``gold/snapshot_base`` after
-  every ``compact_every``-th batch; ``gold/mart_*``: the marts as they stood after each batch.
+  every ``compact_every``-th batch; ``gold/mart_*``: the marts as they stood after each batch, brought up to date from
+  ``gold/channel_totals`` and ``gold/category_totals``, the sums behind those of the batch before.
 
 A step of a batch reads what earlier batches wrote and overwrites only the batch's own
 partitions, so a failed step can simply be run again, and replaying a batch reproduces exactly the
@@ -421,7 +422,7 @@ class Warehouse:
 
     # ------------------------------------------------------------------- gold
     def publish_batch(self, b: Batch, run_id: str) -> StepCounts:
-        """Version channels, give new videos their keys, load B's facts and refresh the marts."""
+        """Version channels, give new videos their keys, load B's facts and update the marts."""
 
         def version_channels() -> None:
             opened = opened_versions(self.channel_versions(self.before(b)), self.accepted(CHANNELS, [b]), b.processed_at)
@@ -435,7 +436,7 @@ class Warehouse:
 
         self._parallel([version_channels, add_videos])
         n_facts = self.load_facts(b)
-        self.refresh_marts(b)
+        self.update_marts(b)
         return StepCounts(processed=n_facts, inserted=n_facts)
 
     def load_facts(self, b: Batch) -> int:
@@ -453,17 +454,80 @@ class Warehouse:
         return self.silver(VIDEOS, b, ["video_id", "title", "category_id", "length"])
 
     def refresh_marts(self, b: Batch) -> None:
-        """Discard and recompute the three marts over the latest snapshots after ``b``."""
-        latest = self.snapshots(b).persist(StorageLevel.MEMORY_AND_DISK)
+        """Discard and recompute the three marts, and the totals behind them, over the latest snapshots after ``b``."""
+        rows = gold.category_rows(self.snapshots(b), self.current_videos(b)).withColumn("_sign", F.lit(1)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._write_marts(b, gold.added_up(gold.channel_parts(rows), "channel_sk"),
+                          gold.added_up(gold.category_parts(rows), "category_id").join(gold.best_videos(rows), "category_id"))
+        rows.unpersist()
+
+    def changed_snapshots(self, b: Batch) -> DataFrame:
+        """What batch ``b`` changes among the latest snapshots and the attributes that the marts take from videos.
+
+        Each of its videos has the row that counted before, with ``_sign`` -1, and the one that counts now, with 1.
+        """
+        earlier, wanted = self.before(b), ["video_id", "title", "category_id", "length"]
+        facts = self.log(gold.FACT_SCHEMA, "gold", "fact_video_stats", batches=[b])
+        # A semi join on the key passes below the aggregates: only rows of these videos are shuffled.
+        touched = facts.select("video_id")
+        old = gold.latest_snapshots(self._snapshot_candidates(earlier).join(touched, "video_id", "left_semi"))
+        known = self.silver(VIDEOS, earlier[-1], wanted).join(touched, "video_id", "left_semi")
+        before = gold.category_rows(old, known).withColumn("_sign", F.lit(-1))
+        now = gold.category_rows(gold.latest_snapshots(old.unionByName(facts)), self.accepted(VIDEOS, [b]).select(wanted))
+        return before.unionByName(now.withColumn("_sign", F.lit(1)))
+
+    def update_marts(self, b: Batch) -> None:
+        """Bring the marts up to date with batch ``b`` from the totals before it; the result equals ``refresh_marts``."""
+        earlier = self.before(b)[-1:]
+        totals = self.log(gold.CHANNEL_TOTALS_SCHEMA, "gold", "channel_totals", batches=earlier).drop("_batch_id")
+        if not earlier or totals.isEmpty():
+            return self.refresh_marts(b)
+        categories = self.log(gold.CATEGORY_TOTALS_SCHEMA, "gold", "category_totals", batches=earlier).drop("_batch_id")
+        changed = self.changed_snapshots(b).persist(StorageLevel.MEMORY_AND_DISK)
+        self._write_marts(b, gold.added_up(totals.unionByName(gold.channel_parts(changed)), "channel_sk"),
+                          gold.added_up(categories.drop("top").unionByName(gold.category_parts(changed)), "category_id")
+                          .join(self._top_videos(b, categories, changed), "category_id"))
+        changed.unpersist()
+
+    def _top_videos(self, b: Batch, categories: DataFrame, changed: DataFrame) -> DataFrame:
+        """The most viewed video of each category after ``b``.
+
+        A category's videos are searched again only if its top video changed and none of the batch's is as good as that was.
+        """
+        moved = changed.where("_sign = -1").select(F.col("video_id").alias("_moved"))
+        old = categories.select("category_id", F.col("top").alias("_old")).join(moved, F.col("_old.video_id") == F.col("_moved"), "left")
+        new = gold.best_videos(changed.where("_sign = 1"))
+        rank = lambda c: F.struct(F.col(f"{c}.neg_views"), F.col(f"{c}.video_id"))
+        better = F.col("top").isNotNull() & (F.col("_old").isNull() | (rank("top") <= rank("_old")))
+        found = old.join(new, "category_id", "full").select(
+            "category_id", F.when(better, F.col("top")).otherwise(F.col("_old")).alias("top"),
+            (F.col("_moved").isNotNull() & ~better).alias("_lost"))
+        found = written(found, "top-videos")
+        lost = found.where("_lost").select("category_id")
+        if lost.isEmpty():
+            return found.drop("_lost")
+        rows = gold.category_rows(self.snapshots(b), self.current_videos(b)).join(lost, "category_id", "left_semi")
+        return found.where("not _lost").drop("_lost").unionByName(gold.best_videos(rows))
+
+    def _write_marts(self, b: Batch, by_version: DataFrame, by_category: DataFrame) -> None:
+        """Write the totals after ``b`` and the marts that follow from them."""
+
+        def write(name: str, rows: DataFrame) -> None:
+            rows.write.mode("overwrite").parquet(self.batch_dir(b.batch_id, "gold", name))
+
+        self._parallel([lambda: write("channel_totals", by_version), lambda: write("category_totals", by_category)])
+        totals = self.log(gold.CHANNEL_TOTALS_SCHEMA, "gold", "channel_totals", batches=[b])
+        categories = self.log(gold.CATEGORY_TOTALS_SCHEMA, "gold", "category_totals", batches=[b])
         versions = self.channel_versions(self.upto(b))
         marts = {
-            "mart_channel_performance": gold.channel_performance(latest, versions, b.processed_at),
-            "mart_category_insights": gold.category_insights(latest, self.current_videos(b), b.processed_at),
-            "mart_kpi_summary": gold.kpi_summary(latest, versions, self.video_keys(self.upto(b)), b.processed_at),
+            "mart_channel_performance": gold.channel_performance(totals, versions, b.processed_at),
+            "mart_category_insights": gold.category_insights(categories, b.processed_at),
+            "mart_kpi_summary": gold.kpi_summary(totals, versions, self.video_keys(self.upto(b)), b.processed_at),
         }
-        self._parallel([lambda n=n, df=df: df.write.mode("overwrite").parquet(self.batch_dir(b.batch_id, "gold", n))
-                        for n, df in marts.items()])
-        latest.unpersist()
+        self._parallel([lambda n=n, df=df: write(n, df) for n, df in marts.items()])
+
+    def forget_totals(self, b: Batch) -> None:
+        """Empty the totals after ``b``, once facts behind them have changed: the next batch then works its own out in full."""
+        small_table(self.spark, [], gold.CHANNEL_TOTALS_SCHEMA).write.mode("overwrite").parquet(self.batch_dir(b.batch_id, "gold", "channel_totals"))
 
     # ------------------------------------------------------------ maintenance
     def replace(self, rows: DataFrame, target: str) -> None:
