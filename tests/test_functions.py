@@ -30,6 +30,11 @@ def test_metrics_with_suffixes_commas_and_floats(spark):
         0, 0, 0, 4099999, 32299, 0, -1000]
 
 
+def test_long_counters_are_read_in_double_precision(spark):
+    values = ["007", "999999999999999", "9007199254740993", " 12", "9223372036854775808"]
+    assert one_column(spark, values, normalize_metric) == [7, 999999999999999, 9007199254740992, 12, None]
+
+
 def test_metrics_junk_is_null(spark):
     values = ["K", "1KK", "abc", "nan", "inf", "1d", "1_000", "0x10", "１２", "1e400", "N/A"]
     assert one_column(spark, values, normalize_metric) == [None] * len(values)
