@@ -48,3 +48,18 @@ def test_odd_rows(odd_docs):
     assert rows.count() == odd_docs.count()
     assert abs(pieces.agg(F.sum("words")).first()[0] - 1.5 * total) <= 1
     assert mixing.mixed_texts(odd_docs.limit(0), (1,)).count() == 0
+
+
+def test_texts_are_cut_only_once(odd_docs):
+    plan = mixing.mixed_texts(odd_docs, (3, 1, 2))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("passages(") == 1
+
+
+def test_pieces_keep_the_white_space_around_them(spark):
+    texts = ["  über  a\tb \n c  ", "", " ", "x", "\n d e f g "] * 20
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id int, text string, source string").coalesce(1)
+    mix = mixing.mixed_texts(docs, (1,), share=1.0, block_words=7).collect()
+    taken = defaultdict(str)
+    for r in sorted(mix, key=lambda r: r.slot):
+        taken[r.doc_id] += r.text
+    assert taken == {i: t for i, t in enumerate(texts) if t.split()}

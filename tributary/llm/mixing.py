@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -155,19 +156,24 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float], text: str = "text", *
     @arrow_udf("array<string>")
     def passages(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
         found = []
-        for value, starts, sizes in zip(texts, firsts, counts):
-            block = next(blocks(pa.array([value.as_py()]), SPACED))
-            raw, cut = value.as_py().encode(), []
-            for first, n in zip(starts.as_py(), sizes.as_py()):
-                begin = block.starts[first] if first else 0
-                end = block.starts[first + n] if first + n < len(block.starts) else None
-                cut.append(raw[begin:end].decode())
-            found.append(cut)
-        return pa.array(found, pa.list_(pa.string()))
+        for block in blocks(texts, SPACED):
+            there = slice(block.first_text, block.first_text + len(block.counts))
+            first, count = (pc.list_flatten(lists[there]).to_numpy() for lists in (firsts, counts))
+            of = np.repeat(np.arange(len(block.counts)), pc.list_value_length(firsts[there]).to_numpy())
+            # A text's first piece begins with the text, its last one ends with it. A line feed parts the texts of a block.
+            text_ends = np.append(block.bounds[1:-1] - 1, block.bounds[-1])
+            word, starts = block.first[of] + first, np.append(block.starts, 0)
+            begins = np.where(first > 0, starts[word], block.bounds[of])
+            ends = np.where(word + count < block.first[of + 1], starts[word + count], text_ends[of])
+            raw = block.raw.tobytes()
+            found += [raw[a:b] for a, b in zip(begins.tolist(), ends.tolist())]
+        sizes = np.append(0, np.cumsum(pc.list_value_length(firsts).to_numpy()))
+        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(found, pa.binary()).cast(pa.string()))
 
     others = F.struct(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in (text, "slot")])
     cut = passages(F.col(f"doc.`{text}`"), F.col("pieces.first_word"), F.col("pieces.words"))
     found = pieces.join(rows, ROW).select(others.alias("others"), F.arrays_zip(F.col("pieces.slot").alias("slot"), cut.alias("text")).alias("passages"))
-    found = found.select("others", F.explode("passages").alias("passage"))
+    # Every document here has pieces. A plain explode would first filter by their number, and cut all texts once more for that.
+    found = found.select("others", F.explode_outer("passages").alias("passage"))
     columns = [F.col("passage.text").alias(c) if c == text else F.col(f"others.`{c}`") for c in docs.columns if c != "slot"]
     return found.select("passage.slot", *columns)
