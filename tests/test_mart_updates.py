@@ -71,3 +71,8 @@ def test_changes_add_up_to_the_gold_tables(warehouse, spark, scratch):
             if r.change == "delete":
                 del rows[key]
         assert sorted(rows.values()) == sorted(str([r[c] for c in columns]) for r in table.collect())
+
+
+def test_changes_behind_the_marts_are_worked_out_once(warehouse):
+    changed = warehouse[0].changed_snapshots(BATCHES[1])
+    assert changed.count() > 0 and "Aggregate" not in changed._jdf.queryExecution().executedPlan().toString()
