@@ -6,6 +6,7 @@ import pytest
 
 from tests.test_two_batch_scenario import VIDEO_COLUMNS, feed
 from tributary.operators.joins import attach_child_counts, child_counts, point_in_time_lookup
+from tributary.plans.content_reports import keyword_views, retained_audience
 from tributary.plans.entities import VIDEOS
 from tributary.plans.warehouse import Warehouse
 from tributary.sources.feeds import Batch
@@ -40,3 +41,12 @@ def test_joins_of_growing_tables_are_not_broadcast(spark):
     for rows in (counted, point_in_time_lookup(parents, dim, "k", "at", "start", "end", ["version"])):
         assert rows.count() == 50
         assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_do_not_broadcast_videos(spark):
+    comments = spark.range(9).selectExpr("string(id % 3) as video_id", "string(id) as author_channel_id", "'1 day ago' as published_time",
+                                         "timestamp_ntz'2020-01-02' as grab_date")
+    videos = spark.range(3).selectExpr("string(id) as video_id", "string(id % 2) as channel_id", "'a,b' as keywords", "id as views_count")
+    for rows in (retained_audience(comments, videos), keyword_views(videos, videos)):
+        assert rows.count() > 0
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
