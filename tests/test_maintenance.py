@@ -54,6 +54,13 @@ def contents(wh, keys=False):
     return {name: sorted(str([r[c] for c in rows.columns if c not in hidden]) for r in rows.collect()) for name, rows in wh.tables().items()}
 
 
+def assert_comment_counts(wh):
+    """Counts from the log of replaced comments equal a count of the current ones after each batch."""
+    for b in wh.batches:
+        counted = {r.video_id: r.comments_count for r in wh.comment_counts(b).collect() if r.comments_count}
+        assert counted == {r.video_id: r["count"] for r in wh.silver(COMMENTS, b).groupBy("video_id").count().collect()}
+
+
 def assert_latest_snapshots(wh):
     for b in wh.batches:
         assert sorted(map(str, wh.snapshots(b).collect())) == sorted(map(str, latest_snapshots(wh.facts(b)).collect()))
@@ -79,7 +86,8 @@ def test_erased_author_leaves_no_trace(warehouse, spark):
     assert {(r.comment_id, r.author_channel_id) for r in warehouse.silver(COMMENTS).collect()} == {("m4", "ann"), ("m5", "Bob")}
     assert {(r.Id, r.AuthorChannelId) for r in warehouse.bronze(COMMENTS).collect()} == {("m1", "ann"), ("m4", "ann"), ("m5", "Bob")}
     assert sorted(warehouse.facts().collect()) == facts
-    for place in ("bronze", "silver", "silver_base", "metadata/rejected_records"):
+    assert_comment_counts(warehouse)
+    for place in ("bronze", "silver", "silver_base", "silver_replaced", "metadata/rejected_records"):
         rows = spark.read.option("recursiveFileLookup", True).parquet(warehouse.path(place, *([] if "/" in place else ["comments"])))
         assert not [r for r in rows.collect() if "bob" in str(r)]
     for place in ("landing_copy", "silver_batch", "rejected"):
@@ -95,11 +103,30 @@ def test_corrected_batch_equals_a_fresh_load(warehouse, spark, scratch):
     assert_latest_snapshots(warehouse)
     once = contents(warehouse, keys=True)
     assert contents(warehouse) == contents(fresh)
+    assert_comment_counts(warehouse)
     assert {r.video_id: r.likes_count for r in warehouse.facts().where("_batch_id = 'b2'").collect()} == {"v2": 7}
     correct_batch(warehouse, BATCHES[1], f"{scratch}/corrected")
     assert contents(warehouse, keys=True) == once
 
 
+def test_comments_that_moved_or_were_cut_alike_count_once(spark, scratch):
+    write_feeds(spark, f"{scratch}/feeds")
+    shutil.rmtree(f"{scratch}/feeds/comment_feed.parquet")
+    comment = lambda i, v: {"Id": i, "AuthorChannelId": "ann", "VideoId": v}
+    feed(spark, f"{scratch}/feeds", "comment_feed", COMMENT_COLUMNS, [
+        ("b1", comment("m1", "v1")), ("b1", comment("m2", "v1")), ("b1", comment("x" * 255 + "1", "v1")), ("b1", comment("x" * 255 + "2", "v1")),
+        ("b2", comment("m1", "v2")), ("b2", comment("x" * 255 + "3", "v2")), ("b3", comment("m1", "v2")), ("b3", comment("m2", "v3"))])
+    wh = Warehouse(spark, f"{scratch}/warehouse", f"{scratch}/feeds", BATCHES, compact_every=2)
+    wh.run()
+    assert_comment_counts(wh)
+    # A fact's count comes without a search for the latest row of every comment.
+    assert "max_by" not in wh.comment_counts(wh.last())._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r._batch_id, r.video_id): r.comments_count for r in wh.facts().collect()} == {
+        ("b1", "v1"): 3, ("b1", "v2"): 0, ("b1", "v3"): 0, ("b2", "v1"): 1, ("b3", "v2"): 2}
+    correct_batch(wh, BATCHES[0], f"{scratch}/feeds")
+    assert_comment_counts(wh)
+
+
 def test_reset_empties_all_tables_and_keeps_their_types(warehouse):
     filled = contents(warehouse)
     types = {n: t.dtypes for n, t in (warehouse.tables() | warehouse.metadata_tables()).items()}

@@ -52,3 +52,30 @@ def test_nothing_that_needs_a_failed_step_begins(spark, scratch):
         wh.run()
     assert not {"b2 gold", "b3 silver", "b3 gold"} & set(wh.seen)
     assert "b1 gold" in wh.ended
+
+
+def test_facts_are_loaded_while_the_marts_before_are_updated(spark, scratch):
+    second_loaded, in_time, updated = threading.Event(), [], []
+
+    class Publishing(Warehouse):
+        """Publishes empty batches; the first one's marts wait for the second one's facts."""
+
+        def run_step(self, b, step):
+            return self.publish_batch(b, "run")
+
+        def _parallel(self, tasks):
+            return []
+
+        def load_facts(self, b):
+            if b.seq == 2:
+                second_loaded.set()
+            return 0
+
+        def update_marts(self, b):
+            if b.seq == 1:
+                in_time.append(second_loaded.wait(20))
+            updated.append(b.seq)
+
+    Publishing(spark, scratch, scratch, BATCHES).run(steps=["gold"])
+    assert in_time == [True]
+    assert updated == [1, 2, 3]
